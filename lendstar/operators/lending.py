@@ -197,3 +197,9 @@ def recent_rows(df: DataFrame, ts: str, as_of, lookback: str | None = "1 hour")
     if lookback is None:
         return df.where(F.col(ts).isNotNull())
     return df.where(F.col(ts) >= tf.ts_literal(as_of) - tf.interval(lookback))
+
+
+def flatten_catalog(df: DataFrame, col: str) -> DataFrame:
+    """A map of merchant_id to a list of (product_name, price) structs becomes one row per product."""
+    return (df.select(F.explode(col).alias("merchant_id", "items"))
+            .select("merchant_id", F.inline("items")))

@@ -88,6 +88,11 @@ class Store:
                     self.spark.catalog.recoverPartitions(f"{self.database}.{s.name}")
             self.spark.catalog.refreshTable(f"{self.database}.{s.name}")
 
+    def declare(self, name: str, schema) -> None:
+        """Creates an empty table with a declared schema unless the table exists."""
+        if not self.exists(name):
+            self.replace(name, self.spark.createDataFrame([], schema))
+
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         self.publish(self.stage(name, df, partition_by))
 

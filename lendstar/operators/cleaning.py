@@ -18,9 +18,12 @@ ALLOWED_STATUSES = ("completed", "active", "late")
 OUTLIER_THRESHOLD = "50000.00"
 
 
-def trim_text(df: DataFrame, col: str) -> DataFrame:
-    """Strips outer white space from a text column; NULL stays NULL."""
-    return df.withColumn(col, text.strip(col))
+def trim_text(df: DataFrame, col: str, null_as: str | None = None) -> DataFrame:
+    """Strips outer white space from a text column; NULL stays NULL unless ``null_as`` is given."""
+    out = text.strip(col)
+    if null_as is not None:
+        out = F.coalesce(out, F.lit(null_as))
+    return df.withColumn(col, out)
 
 
 def normalize_label(df: DataFrame, col: str, missing: str = "Unknown") -> DataFrame:

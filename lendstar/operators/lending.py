@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendstar.functions import money, text
@@ -37,29 +37,38 @@ def installment_schedule(plans: DataFrame, purchases: DataFrame, period_days: in
 def schedule_mismatches(expected: DataFrame, installments: DataFrame) -> DataFrame:
     """Plans whose recorded installments differ from the expected schedule.
 
-    Recorded rows are numbered per plan by due date (NULL last), then id.  The
-    numbering uses one global sequence and each plan's first number, so a plan
-    holding a large share of all installments is spread over many tasks rather
-    than sorted in one.
+    Recorded rows are numbered per plan by due date (NULL last), then id, and
+    paired with expected rows by number.  No plan expects more than the
+    longest schedule, ``k`` rows, so a recorded row numbered above ``k`` can
+    never be paired and only adds to its plan's count.  Numbering therefore
+    keeps the first ``k`` rows per plan, which Spark limits inside each task
+    before the shuffle: a catch-all plan holding a large share of all
+    installments sends at most ``k`` rows per task, while the exact counts come
+    from a separate map-side aggregate.
     """
-    order = [F.asc("plan_id"), F.asc_nulls_last("due_date"), F.asc("installment_id")]
-    numbered = sequence.assign_ids(
-        installments.select("installment_id", "plan_id", "due_date", "monthly_payment_amount"),
-        order, name="_seq")
-    first = numbered.groupBy("plan_id").agg(F.min("_seq").alias("_first"))
-    actual = (numbered.join(first, "plan_id")
-              .select("plan_id", (F.col("_seq") - F.col("_first") + 1).cast("int").alias("installment_no"),
+    k = expected.agg(F.max("installment_no")).first()[0] or 0
+    per_plan = Window.partitionBy("plan_id").orderBy(F.asc_nulls_last("due_date"), F.asc("installment_id"))
+    actual = (installments.select("installment_id", "plan_id", "due_date", "monthly_payment_amount")
+              .withColumn("installment_no", F.row_number().over(per_plan))
+              .where(F.col("installment_no") <= k)
+              .select("plan_id", F.col("installment_no").cast("int").alias("installment_no"),
                       F.col("due_date").alias("a_due"), F.col("monthly_payment_amount").alias("a_amount"),
                       F.lit(True).alias("a")))
     exp = expected.select("plan_id", "installment_no", F.col("due_date").alias("e_due"),
                           F.col("amount").alias("e_amount"), F.lit(True).alias("e"))
     pairs = exp.join(actual, ["plan_id", "installment_no"], "full_outer")
     both = F.col("a").isNotNull() & F.col("e").isNotNull()
-    per = pairs.groupBy("plan_id").agg(
+    compared = pairs.groupBy("plan_id").agg(
         F.count("e").alias("expected_count"),
-        F.count("a").alias("actual_count"),
         F.count_if(both & ~F.col("a_due").eqNullSafe(F.col("e_due"))).alias("date_mismatches"),
         F.count_if(both & ~F.col("a_amount").eqNullSafe(F.col("e_amount"))).alias("amount_mismatches"))
+    counts = installments.groupBy("plan_id").agg(F.count(F.lit(1)).alias("actual_count"))
+    per = (compared.join(counts, "plan_id", "full_outer")
+           .select("plan_id",
+                   F.coalesce("expected_count", F.lit(0).cast("long")).alias("expected_count"),
+                   F.coalesce("actual_count", F.lit(0).cast("long")).alias("actual_count"),
+                   F.coalesce("date_mismatches", F.lit(0).cast("long")).alias("date_mismatches"),
+                   F.coalesce("amount_mismatches", F.lit(0).cast("long")).alias("amount_mismatches")))
     return per.where((F.col("expected_count") != F.col("actual_count"))
                      | (F.col("date_mismatches") > 0) | (F.col("amount_mismatches") > 0))
 

@@ -97,10 +97,12 @@ def avg_credit_limit(customers: DataFrame, by: str = "city") -> DataFrame:
         money.exact_mean("credit_limit").cast("decimal(10,2)").alias("avg_credit_limit"))
 
 
-def interest_by_merchant_year(fact: DataFrame) -> DataFrame:
+def interest_by_merchant_year(fact: DataFrame, measure: str = "interest_revenue") -> DataFrame:
+    """Revenue per (year, merchant): flat interest by default, or GMV with ``measure="gmv"``."""
+    value = money.interest_sum() if measure == "interest_revenue" else money.money_sum("total_amount")
     return (fact.where(F.col("merchant_id").isNotNull() & F.col("order_time").isNotNull())
             .groupBy(_year(), "merchant_id")
-            .agg(money.interest_sum().alias("revenue")))
+            .agg(value.alias("revenue")))
 
 
 def _previous_year(per: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -109,9 +111,9 @@ def _previous_year(per: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return per.join(prev, [key, "year"], "left")
 
 
-def merchant_rank_by_year(fact: DataFrame) -> DataFrame:
-    """Each merchant's interest-revenue rank per year and its move since the year before."""
-    per = interest_by_merchant_year(fact)
+def merchant_rank_by_year(fact: DataFrame, measure: str = "interest_revenue") -> DataFrame:
+    """Each merchant's revenue rank per year and its move since the year before."""
+    per = interest_by_merchant_year(fact, measure)
     ranked = per.withColumn(
         "rank", F.rank().over(Window.partitionBy("year").orderBy(F.desc_nulls_last("revenue"))).cast("int"))
     out = _previous_year(ranked, "merchant_id", ["rank"])
@@ -239,30 +241,47 @@ def customer_lifetime_value(fact: DataFrame) -> DataFrame:
                  money.exact_mean("total_amount").cast("decimal(20,2)").alias("avg_order_value")))
 
 
-def _score(df: DataFrame, order: list[Column], name: str, n: Column) -> DataFrame:
-    ranked = sequence.positions(df, order, name="_p")
-    return ranked.withColumn(name, (F.floor((F.col("_p") - 1) * 5 / n) + 1).cast("int")).drop("_p")
+RFM_MEASURES = ("r_score", "f_score", "m_score")
 
 
 def customer_rfm_segments(fact: DataFrame, as_of) -> DataFrame:
-    """Recency, frequency and monetary scores of 1..5 (quintiles by position)."""
+    """Recency, frequency and monetary scores of 1..5 (quintiles by position).
+
+    With n customers sorted worst to best (ties by customer id), position p
+    scores 1 + floor(5 (p - 1) / n).  The three orders are ranked in one
+    pass: each customer becomes three rows keyed by (measure, sort key, id),
+    one consecutive numbering covers them all, and each measure's first
+    number turns the numbering back into positions.
+    """
     active = fact.where(F.col("customer_id").isNotNull())
-    seen = active.where(F.col("order_time").isNotNull()).select("customer_id").distinct()
-    per = (active.join(seen, "customer_id", "left_semi")
-           .groupBy("customer_id")
+    per = (active.groupBy("customer_id")
            .agg(F.max("order_time").alias("last_order"),
                 F.count(F.lit(1)).alias("frequency"),
-                F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("monetary")))
+                F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("monetary"))
+           .where(F.col("last_order").isNotNull()))
     base = per.select("customer_id",
                       tf.whole_days_between(tf.ts_literal(as_of), "last_order").alias("recency_days"),
                       "frequency", "monetary")
     n = base.select(F.count(F.lit(1))).scalar()
-    cid = F.asc("customer_id")
-    scored = _score(base, [F.desc("recency_days"), cid], "r_score", n)
-    scored = _score(scored, [F.asc("frequency"), cid], "f_score", n)
-    scored = _score(scored, [F.asc("monetary"), cid], "m_score", n)
-    return scored.select("customer_id", "recency_days", "frequency", "monetary",
-                         "r_score", "f_score", "m_score")
+    key = "decimal(38,2)"
+    # Sort keys run from worst to best: more days since the last order is worse.
+    keyed = base.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("measure"), (-F.col("recency_days")).cast(key).alias("key")),
+            F.struct(F.lit(1).alias("measure"), F.col("frequency").cast(key).alias("key")),
+            F.struct(F.lit(2).alias("measure"), F.col("monetary").cast(key).alias("key")))).alias("_m"))
+    keyed = keyed.select("customer_id", "recency_days", "frequency", "monetary", "_m.measure", "_m.key")
+    ranked = sequence.assign_ids(keyed, [F.asc("measure"), F.asc("key"), F.asc("customer_id")], name="_seq")
+    # Three rows, one per measure.
+    first = F.broadcast(ranked.groupBy("measure").agg(F.min("_seq").alias("_first")))
+    score = (F.floor((F.col("_seq") - F.col("_first")) * 5 / n) + 1).cast("int")
+    scored = ranked.join(first, "measure").withColumn("_score", score)
+    return scored.groupBy("customer_id").agg(
+        F.first("recency_days").alias("recency_days"),
+        F.first("frequency").alias("frequency"),
+        F.first("monetary").alias("monetary"),
+        *[F.max(F.when(F.col("measure") == i, F.col("_score"))).alias(name) for i, name in enumerate(RFM_MEASURES)])
 
 
 CANDIDATES = ("category", "merchant_name", "duration_months", "city")

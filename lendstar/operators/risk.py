@@ -99,9 +99,10 @@ def cash_flow_forecast(installments: DataFrame, as_of) -> DataFrame:
         money.money_sum("monthly_payment_amount").alias("expected"))
 
 
-def _late_counts(rows: DataFrame, key: str) -> DataFrame:
+def _late_counts(rows: DataFrame, key) -> DataFrame:
     settled = rows.where(F.col("installment_status").isin(*SETTLED))
-    return (settled.groupBy(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return (settled.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("settled"),
                  F.count_if(F.col("installment_status") == "late").alias("late"))
             .withColumn("late_rate", money.ratio("late", "settled")))
@@ -152,3 +153,17 @@ def merchant_risk_scorecard(merchants: DataFrame, fact: DataFrame, installments:
         settled.alias("settled"), late.alias("late"),
         money.ratio(late, settled).alias("late_rate"),
         F.coalesce("outstanding", F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("outstanding"))
+
+
+def vintage_delinquency(installments: DataFrame, plans: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Late rate of settled installments by order month (vintage) and months on book."""
+    orders = purchases.select("order_id", "order_date")
+    links = plans.where(F.col("order_id").isNotNull()).select("plan_id", "order_id")
+    rows = (installments.where(F.col("installment_status").isin(*SETTLED) & F.col("due_date").isNotNull())
+            .join(links, "plan_id", "inner").join(orders, "order_id", "inner")
+            .where(F.col("order_date").isNotNull()))
+    vintage = (F.year("order_date") * 100 + F.month("order_date")).cast("int")
+    on_book = ((F.year("due_date") * 12 + F.month("due_date"))
+               - (F.year("order_date") * 12 + F.month("order_date"))).cast("int")
+    return _late_counts(rows.withColumn("vintage", vintage).withColumn("months_on_book", on_book),
+                        ["vintage", "months_on_book"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import graph, model
 from lendstar.plans.context import Lending
+from lendstar.sources.workspace import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -58,7 +59,9 @@ WHERE o.total_amount IS NOT NULL GROUP BY 1"""
 def late_payment_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Trains on settled installments and scores every open one with a late probability."""
     ctx = Lending(spark, root)
+    ensure_checkpoint_dir(spark)
+    # Written once to the shared checkpoint folder: fitting passes over it several times.
     features = model.installment_features(ctx.installments, ctx.plans, ctx.raw("purchases"), ctx.customers,
-                                          ctx.merchants)
+                                          ctx.merchants).checkpoint(eager=True)
     fitted = model.fit_late_model(model.settled(features))
     return model.score_open(fitted, model.open_installments(features))

@@ -12,6 +12,8 @@ checkpoint folder, and return what the job wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,22 +77,28 @@ def clean_operational_tables(ops: Store) -> DataFrame:
     cleaned_installments = ops.read_staged(staged["installments"])
     staged["repayments_log"] = ops.stage(
         "repayments_log", cleaning.clean_repayments(current["repayments_log"], cleaned_installments))
-    spark = ops.spark
-    counts = [(name, current[name].count(), ops.read_staged(staged[name]).count()) for name in schemas.LOAD_ORDER]
+    # All fourteen row counts in one job.
+    counts = reduce(DataFrame.unionByName, [
+        current[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("w")).unionByName(
+            ops.read_staged(staged[name]).select(F.lit(name).alias("table_name"), F.lit(1).alias("w")))
+        for name in schemas.LOAD_ORDER])
+    totals = {r.table_name: (r.rows_read, r.rows_written) for r in counts.groupBy("table_name").agg(
+        F.count_if(F.col("w") == 0).alias("rows_read"), F.count_if(F.col("w") == 1).alias("rows_written")).collect()}
     ops.publish(*[staged[name] for name in schemas.LOAD_ORDER])
-    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
+    rows = [(name, *totals.get(name, (0, 0))) for name in schemas.LOAD_ORDER]
+    return ops.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
 def _check_fact(fact: DataFrame, customers: DataFrame, merchants: DataFrame, dates: DataFrame) -> list[str]:
-    problems = []
-    if not fact.groupBy("order_id").count().where(F.col("count") > 1).isEmpty():
-        problems.append("repeated order_id in the fact")
+    """Every broken rule of the staged fact, found in one job."""
+    checks = [fact.groupBy("order_id").count().where(F.col("count") > 1)
+              .select(F.lit("repeated order_id in the fact").alias("problem")).limit(1)]
     for col, dim, key in (("customer_id", customers, "customer_id"), ("merchant_id", merchants, "merchant_id"),
                           ("order_date_key", dates, "date_key")):
         keys = dim.select(F.col(key).alias(col))
-        if not fact.where(F.col(col).isNotNull()).join(keys, col, "left_anti").isEmpty():
-            problems.append(f"fact {col} without a dimension row")
-    return problems
+        checks.append(fact.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+                      .select(F.lit(f"fact {col} without a dimension row").alias("problem")).limit(1))
+    return sorted(r.problem for r in reduce(DataFrame.unionByName, checks).collect())
 
 
 def _fact_layout(fact: DataFrame) -> DataFrame:
@@ -139,13 +147,16 @@ def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hou
     dw.publish(dw.stage("dim_customers", new_customers), dw.stage("dim_merchants", new_merchants))
 
     orders = ops.table("purchases")
+    existing = dw.table(FACT)
     if lookback is not None:
-        orders = orders.where(F.col("order_date") >= tf.ts_literal(as_of) - tf.interval(lookback))
-    candidates = warehouse.fact_orders(orders, ops.table("payment_plans"))
-    existing = dw.table(FACT).select("order_id")
-    # Only the batch's keys are looked up in the (large) fact: a semi-join narrows the fact first.
-    known = existing.join(candidates.select("order_id"), "order_id", "left_semi")
-    fresh = candidates.join(known, "order_id", "left_anti")
+        cutoff = tf.ts_literal(as_of) - tf.interval(lookback)
+        orders = orders.where(F.col("order_date") >= cutoff)
+        # An order's fact row sits in its order month, so only months from the cutoff on can hold it.
+        existing = existing.where(F.col("order_month") >= F.trunc(F.to_date(cutoff), "month"))
+    # Plans are narrowed to the window's orders before the lowest plan per order is chosen.
+    plans = ops.table("payment_plans").join(orders.select("order_id"), "order_id", "left_semi")
+    candidates = warehouse.fact_orders(orders, plans)
+    fresh = candidates.join(existing.select("order_id"), "order_id", "left_anti")
     staged = dw.stage("_fact_batch", _fact_layout(fresh), FACT_PARTITION)
     dw.append(FACT, dw.read_staged(staged))
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)
@@ -177,6 +188,12 @@ def ingest_operational_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_operational_tables(tables.read_operational(spark, root), ops)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per table and reason after admitting the raw tables under ``root``."""
+    quarantine = ingest_operational_tables_job(spark, root)
+    return quarantine.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def clean_operational_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Admits, then cleans in place; returns rows read and written per table."""
     ops, _ = _stores(spark, "clean")

@@ -160,3 +160,24 @@ SELECT m.merchant_id, m.merchant_name, coalesce(v.orders, 0) AS orders, v.gmv, v
        CAST(coalesce(b.outstanding, 0) AS DECIMAL(20,2)) AS outstanding
 FROM merchants m LEFT JOIN vol v ON m.merchant_id = v.merchant_id
 LEFT JOIN book b ON m.merchant_id = b.merchant_id"""
+
+
+def installment_vintage_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    """Late rate of settled installments by order month and months on book: the vintage curve."""
+    ctx = Lending(spark, root)
+    return risk.vintage_delinquency(ctx.installments, ctx.plans, ctx.raw("purchases"))
+
+
+INSTALLMENT_VINTAGE_DELINQUENCY_SQL = with_(CLEAN_INSTALLMENTS) + """,
+rows AS (
+  SELECT i.installment_status,
+         CAST(year(o.order_date) * 100 + month(o.order_date) AS INTEGER) AS vintage,
+         CAST((year(i.due_date) * 12 + month(i.due_date)) - (year(o.order_date) * 12 + month(o.order_date))
+              AS INTEGER) AS months_on_book
+  FROM clean_installments i
+  JOIN payment_plans p ON i.plan_id = p.plan_id AND p.order_id IS NOT NULL
+  JOIN purchases o ON p.order_id = o.order_id
+  WHERE i.installment_status IN ('completed', 'late') AND i.due_date IS NOT NULL AND o.order_date IS NOT NULL)
+SELECT vintage, months_on_book, count(*) AS settled, count(*) FILTER (WHERE installment_status = 'late') AS late,
+       CAST(count(*) FILTER (WHERE installment_status = 'late') AS DOUBLE) / count(*) AS late_rate
+FROM rows GROUP BY 1, 2"""

@@ -93,6 +93,11 @@ class Store:
         if not self.exists(name):
             self.replace(name, self.spark.createDataFrame([], schema))
 
+    def declare_all(self, tables: dict) -> None:
+        """Creates every table of ``tables`` (name -> schema) that does not exist yet."""
+        for name, schema in tables.items():
+            self.declare(name, schema)
+
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         self.publish(self.stage(name, df, partition_by))
 

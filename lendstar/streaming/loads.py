@@ -9,8 +9,8 @@ is replayed after a failure changes nothing.
 Running totals (arrivals per hour, collections per day, latest customer
 version) live in Spark's state store: the aggregation emits, per batch, the
 full current value of each key it touched (update mode), and the sink
-overwrites those keys.  The order load needs a join that waits for plans, so
-its state (orders still waiting, plans seen so far) lives in tables.
+overwrites those keys.  The order load is a stream-stream join whose state
+holds orders still waiting for a plan and the plans seen so far.
 """
 
 from __future__ import annotations
@@ -129,67 +129,58 @@ def start_customer_updates(feed_stream: DataFrame, out: Store, checkpoint: str,
 
 # Fact load from the order and plan streams -------------------------------------------------
 
-PENDING = "pending_orders"
-SEEN_PLANS = "seen_plans"
 FACT = "fact_orders"
 
-ORDER_FIELDS = [f.name for f in schemas.PURCHASES.fields]
-PLAN_FIELDS = [f.name for f in schemas.PAYMENT_PLANS.fields]
 
+def cleaned_order_stream(orders_stream: DataFrame, customers: DataFrame, fill: Column) -> DataFrame:
+    """Orders cleaned as they arrive: amounts filled with ``fill``, unknown customers dropped, dates repaired.
 
-def order_and_plan_feed(orders_stream: DataFrame, plans_stream: DataFrame) -> DataFrame:
-    """Both streams as one, tagged by kind, so one query (one checkpoint) consumes them together."""
-    o = orders_stream.select(F.lit("order").alias("kind"), F.struct(*ORDER_FIELDS).alias("o"),
-                             F.lit(None).cast(schemas.PAYMENT_PLANS).alias("p"))
-    p = plans_stream.select(F.lit("plan").alias("kind"), F.lit(None).cast(schemas.PURCHASES).alias("o"),
-                            F.struct(*PLAN_FIELDS).alias("p"))
-    return o.unionByName(p)
+    The customer lookup is a stream-static join; a batch alone cannot compute
+    the global mean amount, so the fill value is given.
+    """
+    return cleaning.clean_orders(orders_stream, customers, fill)
 
 
-def _empty(out: Store, schema) -> DataFrame:
-    return out.spark.createDataFrame([], schema)
+def order_plan_pairs(orders: DataFrame, plans_stream: DataFrame) -> DataFrame:
+    """Stream-stream join of cleaned orders with their plans, keyed by order_id.
 
+    Spark's state store keeps each order until plans arrive and each plan
+    until its order arrives; every micro-batch emits the pairs that became
+    complete in it.
+    """
+    plans = (plans_stream.where(F.col("order_id").isNotNull())
+             .select("order_id", "plan_id", "duration_months", "interest_rate"))
+    return orders.select(*[f.name for f in schemas.PURCHASES.fields]).join(plans, "order_id", "inner")
 
-def load_order_batch(batch: DataFrame, out: Store, customers: DataFrame, fill: Column) -> None:
-    """One micro-batch of the fact load; replaying it writes nothing new."""
-    orders = batch.where(F.col("kind") == "order").select("o.*")
-    plans = batch.where((F.col("kind") == "plan") & F.col("p.order_id").isNotNull()).select("p.*")
 
-    # Plans are only ever added: the batch's new plan ids are appended.
-    seen = out.table(SEEN_PLANS)
-    new_plans = plans.join(seen.select("plan_id"), "plan_id", "left_anti").dropDuplicates(["plan_id"])
-    out.append(SEEN_PLANS, out.read_staged(out.stage("_plan_batch", new_plans)))
-    seen = out.table(SEEN_PLANS)
+def load_pair_batch(pairs: DataFrame, out: Store) -> None:
+    """Appends each order of the batch the fact lacks, with its lowest plan among the pairs.
 
-    fact = out.table(FACT)
-    pending = out.table(PENDING) if out.exists(PENDING) else _empty(out, schemas.PURCHASES)
-    cleaned = cleaning.clean_orders(orders, customers, fill)
-    candidates = (pending.unionByName(cleaned.select(*ORDER_FIELDS))
-                  .join(fact.select("order_id"), "order_id", "left_anti")
-                  .dropDuplicates(["order_id"]))
-    matched = warehouse.fact_orders(candidates, seen.join(candidates.select("order_id"), "order_id", "left_semi"))
-    staged = out.stage("_fact_batch", matched.select(*schemas.FACT_COLUMNS))
-    out.append(FACT, out.read_staged(staged))
-    still = candidates.join(out.table(FACT).select("order_id"), "order_id", "left_anti")
-    out.replace(PENDING, still)
+    An order's first batch holds a pair for every plan that had arrived by
+    then, so the lowest of them is the plan to keep; later plans meet an order
+    already in the fact and are ignored, and so is a replayed batch.
+    """
+    orders = pairs.select(*[f.name for f in schemas.PURCHASES.fields]).dropDuplicates(["order_id"])
+    chosen = warehouse.fact_orders(orders, pairs.select("plan_id", "order_id", "duration_months", "interest_rate"))
+    known = out.table(FACT).select("order_id").join(chosen.select("order_id"), "order_id", "left_semi")
+    fresh = chosen.join(known, "order_id", "left_anti").select(*schemas.FACT_COLUMNS)
+    out.append(FACT, out.read_staged(out.stage("_fact_batch", fresh)))
 
 
 def start_order_load(orders_stream: DataFrame, plans_stream: DataFrame, customers: DataFrame, out: Store,
                      checkpoint: str, fill: Column, available_now: bool = True) -> StreamingQuery:
     """Appends each cleaned order to the fact once, when its first plan has arrived.
 
-    ``fill`` is the precomputed mean used for NULL order amounts (a batch
-    alone cannot compute the global mean).  Orders that arrive before any of
-    their plans wait in a pending table and are retried with every batch.
+    Orders that arrive before any plan wait in the join state (there is no
+    time bound: a plan may come weeks later), and the checkpoint carries both
+    the source offsets and that state across restarts.
     """
     out.ensure()
     if not out.exists(FACT):
-        out.replace(FACT, _empty(out, schemas.FACT_ORDERS))
-    if not out.exists(SEEN_PLANS):
-        out.replace(SEEN_PLANS, _empty(out, schemas.PAYMENT_PLANS))
+        out.replace(FACT, out.spark.createDataFrame([], schemas.FACT_ORDERS))
+    pairs = order_plan_pairs(cleaned_order_stream(orders_stream, customers, fill), plans_stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        load_order_batch(batch, out, customers, fill)
+        load_pair_batch(batch, out)
 
-    return _start(order_and_plan_feed(orders_stream, plans_stream), sink, checkpoint,
-                  f"{out.database}_{FACT}", mode="append", available_now=available_now)
+    return _start(pairs, sink, checkpoint, f"{out.database}_{FACT}", mode="append", available_now=available_now)

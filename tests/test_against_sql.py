@@ -71,6 +71,8 @@ CASES = {
     "installment_status_by_due_month": (risk.installment_status_by_due_month,
                                         risk.INSTALLMENT_STATUS_BY_DUE_MONTH_SQL),
     "merchant_risk_scorecard": (risk.merchant_risk_scorecard, risk.MERCHANT_RISK_SCORECARD_SQL),
+    "installment_vintage_delinquency": (risk.installment_vintage_delinquency,
+                                        risk.INSTALLMENT_VINTAGE_DELINQUENCY_SQL),
 }
 
 

@@ -51,7 +51,6 @@ def test_order_load_waits_for_plans_and_resumes(spark, tmp_path):
     _land(spark, landing, "payment_plans", 0, [(10, 1, 3, D("5.00"), t)])
     run()
     assert [r.order_id for r in out.table(loads.FACT).collect()] == [1]
-    assert [r.order_id for r in out.table(loads.PENDING).collect()] == [2]
 
     _land(spark, landing, "payment_plans", 1, [(5, 2, 6, D("2.00"), t), (11, 1, 12, D("9.00"), t)])
     _land(spark, landing, "purchases", 1, [(1, 1, 1, D("100.00"), t, t)])
@@ -60,10 +59,11 @@ def test_order_load_waits_for_plans_and_resumes(spark, tmp_path):
     assert fact == {1: (D("100.00"), 3), 2: (D("7.00"), 6)}
 
     # Replaying a batch that was already applied adds nothing.
-    replay = (spark.createDataFrame([(5, 2, 6, D("2.00"), t)], schemas.PAYMENT_PLANS)
-              .select(F.lit("plan").alias("kind"), F.lit(None).cast(schemas.PURCHASES).alias("o"),
-                      F.struct(*loads.PLAN_FIELDS).alias("p")))
-    loads.load_order_batch(replay, out, customers, fill)
+    replay = spark.createDataFrame([(2, 1, 1, None, t, t, 5, 6, D("2.00"))],
+                                   "order_id bigint, customer_id bigint, merchant_id bigint, "
+                                   "total_amount decimal(10,2), order_date timestamp_ntz, loaded_at timestamp_ntz, "
+                                   "plan_id bigint, duration_months int, interest_rate decimal(4,2)")
+    loads.load_pair_batch(replay, out)
     assert out.table(loads.FACT).count() == 2
 
 

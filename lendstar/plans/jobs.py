@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendstar.functions import time as tf
 from lendstar.operators import cleaning, ingest, merges, reports, warehouse
@@ -43,14 +44,20 @@ def ingest_operational_tables(raw: dict[str, DataFrame], ops: Store) -> DataFram
     ops.ensure()
     staged, accepted, rejects = [], {}, []
     for name in schemas.LOAD_ORDER:
-        checked = ingest.check_table(raw[name], name, accepted)
-        s = ops.stage(name, ingest.accepted(checked))
-        staged.append(s)
-        accepted[name] = ops.read_staged(s)
-        rejects.append(ingest.rejected(checked, name))
-    quarantine = rejects[0]
-    for r in rejects[1:]:
-        quarantine = quarantine.unionByName(r)
+        table_schema = schemas.OPERATIONAL[name]
+        checked = (ingest.check_table(raw[name], name, accepted)
+                   .withColumn("_accepted", F.size("_reasons") == 0))
+        # One write per table: accepted and rejected rows land in two folders of it.
+        ok, bad = ops.stage_split(name, checked, "_accepted", table_schema)
+        ok = ok or ops.stage(name, ops.spark.createDataFrame([], table_schema))
+        staged.append(ok)
+        accepted[name] = ops.read_staged(ok)
+        if bad is not None:
+            rejected_schema = T.StructType([*table_schema.fields, T.StructField("_reasons", T.ArrayType(T.StringType()))])
+            rows = ops.spark.read.schema(rejected_schema).parquet(bad.path)
+            rejects.append(ingest.rejected(rows, name))
+    quarantine = reduce(DataFrame.unionByName, rejects) if rejects else ops.spark.createDataFrame(
+        [], "table_name string, row_key bigint, reason string")
     staged.append(ops.stage(QUARANTINE, quarantine))
     ops.publish(*staged)
     return ops.table(QUARANTINE)

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lendstar.sources.workspace import run_id
 
@@ -30,8 +31,12 @@ class Staged:
     partition_by: tuple[str, ...]
 
 
+def ddl_of(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return ddl_of(df.schema)
 
 
 class Store:
@@ -69,6 +74,22 @@ class Store:
         writer.save(path)
         return Staged(name, path, _ddl(df), tuple(partition_by))
 
+    def stage_split(self, name: str, df: DataFrame, flag: str, schema) -> tuple[Staged | None, Staged | None]:
+        """Writes ``df`` once, split on the boolean column ``flag``.
+
+        Returns a handle on the rows where ``flag`` is true and one on the rest
+        (None for a side with no rows), both read with ``schema``; the row
+        counts are observed during the write itself.
+        """
+        counts = Observation(f"split_{name}_{run_id('o').replace('-', '_')}")
+        observed = df.observe(counts, F.count_if(F.col(flag)).alias("yes"), F.count_if(~F.col(flag)).alias("no"))
+        whole = self.stage(f"_split_{name}", observed, (flag,))
+        got = counts.get
+        ddl = ddl_of(schema)
+        yes = Staged(name, f"{whole.path}/{flag}=true", ddl, ()) if got["yes"] else None
+        no = Staged(name, f"{whole.path}/{flag}=false", ddl, ()) if got["no"] else None
+        return yes, no
+
     def read_staged(self, staged: Staged) -> DataFrame:
         # The declared schema also reads a staged table that came out empty (no data files).
         return self.spark.read.schema(staged.ddl).format("parquet").load(staged.path)

@@ -192,3 +192,39 @@ def test_sequence_is_consecutive_with_a_hot_key(spark):
     assert sorted(by_id.values()) == list(range(1, 3001))
     expected = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [by_id[i] for i, _ in expected] == list(range(1, 3001))
+
+
+def test_flatten_catalog(spark):
+    df = spark.createDataFrame(
+        [({1: [("Phone", D("900.00")), ("Case", D("50.00"))], 2: [("Desk", D("3000.00"))]},)],
+        "catalog map<bigint, array<struct<product_name: string, price: decimal(10,2)>>>")
+    got = sorted(tuple(r) for r in lending.flatten_catalog(df, "catalog").collect())
+    assert got == [(1, "Case", D("50.00")), (1, "Phone", D("900.00")), (2, "Desk", D("3000.00"))]
+
+
+def test_repayment_ledger_pays_completed_in_full(spark):
+    inst = spark.createDataFrame(
+        [(1, 1, T(2024, 2, 1), D("10.00"), "completed"), (2, 1, T(2024, 3, 1), D("10.00"), "late")],
+        schemas.INSTALLMENTS)
+    got = lending.repayment_ledger(inst, F.col("due_date") - F.expr("INTERVAL 2 DAYS"), F.lit("Cash")).collect()
+    assert [(r.installment_id, r.amount_paid, r.payment_date, r.payment_method) for r in got] == [
+        (1, D("10.00"), T(2024, 1, 30), "Cash")]
+
+
+def test_trim_can_label_missing_names(spark):
+    df = _one_col(spark, [" a ", None], "v string")
+    assert [r[0] for r in cleaning.trim_text(df, "v", null_as="None").collect()] == ["a", "None"]
+
+
+def test_store_declares_appends_and_replaces(spark):
+    from lendstar.sources.store import Store
+    from lendstar.sources.workspace import new_workspace, run_id
+    store = Store(spark, f"t_{run_id('store').replace('-', '_')}", new_workspace(spark, "store")).ensure()
+    store.declare("dim_merchants", schemas.DIM_MERCHANTS)
+    assert store.table("dim_merchants").count() == 0
+    row = spark.createDataFrame([(1, "Shop", "Retail", D("3.50"))], schemas.DIM_MERCHANTS)
+    store.append("dim_merchants", row)
+    store.append("dim_merchants", row.withColumn("merchant_id", F.lit(2).cast("long")))
+    assert sorted(r.merchant_id for r in store.table("dim_merchants").collect()) == [1, 2]
+    store.replace("dim_merchants", row)
+    assert [r.merchant_id for r in store.table("dim_merchants").collect()] == [1]

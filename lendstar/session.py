@@ -19,15 +19,20 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+}
+
+# For streams whose state outgrows executor memory (seen ids, waiting orders, latest versions).
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def builder(app_name: str = "lendstar", shuffle_partitions: int | None = None) -> SparkSession.Builder:
+def builder(app_name: str = "lendstar", shuffle_partitions: int | None = None,
+            large_state: bool = False) -> SparkSession.Builder:
     """A session builder with the recommended settings (cluster settings come from spark-submit)."""
     b = SparkSession.builder.appName(app_name)
-    for key, value in RECOMMENDED.items():
+    for key, value in {**RECOMMENDED, **(LARGE_STATE if large_state else {})}.items():
         b = b.config(key, value)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -26,9 +26,14 @@ from lendstar.sources import schemas
 from lendstar.sources.store import Store
 
 
-def _start(stream: DataFrame, batch_fn, checkpoint: str, name: str, mode: str = "update",
+def _start(stream: DataFrame, batch_fn, checkpoint: str, name: str, out: Store, mode: str = "update",
            available_now: bool = True, interval: str = "1 hour") -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(batch_fn)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # The sink reads the batch more than once.  Writing it once first keeps the
+        # micro-batch (stateful operators included) from being computed per read.
+        batch_fn(out.read_staged(out.stage(f"_batch_{name}", batch)), batch_id)
+
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(run)
               .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -63,7 +68,7 @@ def start_arrivals_per_hour(orders_stream: DataFrame, out: Store, checkpoint: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         _upsert_table(out, table, batch, ["arrival_hour"])
 
-    return _start(arrivals_per_hour(orders_stream), sink, checkpoint, f"{out.database}_{table}",
+    return _start(arrivals_per_hour(orders_stream), sink, checkpoint, f"{out.database}_{table}", out,
                   available_now=available_now)
 
 
@@ -84,7 +89,7 @@ def start_collections_by_day(repayments_stream: DataFrame, out: Store, checkpoin
     def sink(batch: DataFrame, batch_id: int) -> None:
         _upsert_table(out, table, batch, ["day"])
 
-    return _start(collections_per_day(once), sink, checkpoint, f"{out.database}_{table}",
+    return _start(collections_per_day(once), sink, checkpoint, f"{out.database}_{table}", out,
                   available_now=available_now)
 
 
@@ -123,7 +128,7 @@ def start_customer_updates(feed_stream: DataFrame, out: Store, checkpoint: str,
         dim = out.table(table)
         out.replace(table, apply_customer_versions(dim, batch))
 
-    return _start(latest_customer_versions(feed_stream), sink, checkpoint, f"{out.database}_{table}",
+    return _start(latest_customer_versions(feed_stream), sink, checkpoint, f"{out.database}_{table}", out,
                   available_now=available_now)
 
 
@@ -160,11 +165,14 @@ def load_pair_batch(pairs: DataFrame, out: Store) -> None:
     then, so the lowest of them is the plan to keep; later plans meet an order
     already in the fact and are ignored, and so is a replayed batch.
     """
-    orders = pairs.select(*[f.name for f in schemas.PURCHASES.fields]).dropDuplicates(["order_id"])
-    chosen = warehouse.fact_orders(orders, pairs.select("plan_id", "order_id", "duration_months", "interest_rate"))
+    fields = ["plan_id", "customer_id", "merchant_id", "total_amount", "order_date", "duration_months",
+              "interest_rate"]
+    best = pairs.groupBy("order_id").agg(F.min(F.struct(*fields)).alias("_b")).select("order_id", "_b.*")
+    chosen = best.select("order_id", "customer_id", "merchant_id", F.to_date("order_date").alias("order_date_key"),
+                         "total_amount", F.col("order_date").alias("order_time"), "duration_months",
+                         "interest_rate")
     known = out.table(FACT).select("order_id").join(chosen.select("order_id"), "order_id", "left_semi")
-    fresh = chosen.join(known, "order_id", "left_anti").select(*schemas.FACT_COLUMNS)
-    out.append(FACT, out.read_staged(out.stage("_fact_batch", fresh)))
+    out.append(FACT, chosen.join(known, "order_id", "left_anti"))
 
 
 def start_order_load(orders_stream: DataFrame, plans_stream: DataFrame, customers: DataFrame, out: Store,
@@ -183,4 +191,5 @@ def start_order_load(orders_stream: DataFrame, plans_stream: DataFrame, customer
     def sink(batch: DataFrame, batch_id: int) -> None:
         load_pair_batch(batch, out)
 
-    return _start(pairs, sink, checkpoint, f"{out.database}_{FACT}", mode="append", available_now=available_now)
+    return _start(pairs, sink, checkpoint, f"{out.database}_{FACT}", out, mode="append",
+                  available_now=available_now)

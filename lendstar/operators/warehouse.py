@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.sources import schemas
 
 CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2030-12-31"
@@ -129,5 +128,3 @@ def conform(df: DataFrame, schema) -> DataFrame:
     """Casts columns to a declared schema (money to cents; ANSI mode rejects overflow)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-FACT_SCHEMA = schemas.FACT_ORDERS

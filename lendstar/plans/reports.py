@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendstar.operators import reports as R
 from lendstar.plans.context import RFM_AS_OF, Lending
 from lendstar.plans.sql_fragments import (CALENDAR, CLEAN_CUSTOMERS, FACT, STAR, interest, money_sum,
-                                          exact_mean, whole_days, with_, ts)
+                                          exact_mean, whole_days, with_)
 
 
 def gmv(spark: SparkSession, root: str) -> DataFrame:

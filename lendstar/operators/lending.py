@@ -40,13 +40,16 @@ def schedule_mismatches(expected: DataFrame, installments: DataFrame) -> DataFra
     Recorded rows are numbered per plan by due date (NULL last), then id, and
     paired with expected rows by number.  No plan expects more than the
     longest schedule, ``k`` rows, so a recorded row numbered above ``k`` can
-    never be paired and only adds to its plan's count.  Numbering therefore
+    never be paired and only adds to its plan's count.  Installments without a
+    plan are left out.  Numbering therefore
     keeps the first ``k`` rows per plan, which Spark limits inside each task
     before the shuffle: a catch-all plan holding a large share of all
     installments sends at most ``k`` rows per task, while the exact counts come
     from a separate map-side aggregate.
     """
     k = expected.agg(F.max("installment_no")).first()[0] or 0
+    # Installments without a plan belong to no schedule.
+    installments = installments.where(F.col("plan_id").isNotNull())
     per_plan = Window.partitionBy("plan_id").orderBy(F.asc_nulls_last("due_date"), F.asc("installment_id"))
     actual = (installments.select("installment_id", "plan_id", "due_date", "monthly_payment_amount")
               .withColumn("installment_no", F.row_number().over(per_plan))
@@ -212,3 +215,23 @@ def flatten_catalog(df: DataFrame, col: str) -> DataFrame:
     """A map of merchant_id to a list of (product_name, price) structs becomes one row per product."""
     return (df.select(F.explode(col).alias("merchant_id", "items"))
             .select("merchant_id", F.inline("items")))
+
+
+def collection_efficiency(installments: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Per due month: installments and amount due, cash collected against them, and the collected share.
+
+    Repayments are summed per installment first (a map-side aggregate), then
+    joined to the installments they pay, so an installment charged twice
+    counts both charges.
+    """
+    paid = paid_per_installment(repayments)
+    rows = (installments.where(F.col("due_date").isNotNull())
+            .select("installment_id", "due_date", "monthly_payment_amount")
+            .join(paid, "installment_id", "left"))
+    per = rows.groupBy(F.year("due_date").cast("int").alias("year"),
+                       F.month("due_date").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("installments"),
+        money.money_sum("monthly_payment_amount").alias("due"),
+        F.count_if(F.col("payments") > 0).alias("paid_installments"),
+        F.coalesce(money.money_sum("paid"), F.lit(0).cast("decimal(20,2)")).alias("collected"))
+    return per.withColumn("collected_share", money.ratio("collected", "due"))

@@ -39,7 +39,8 @@ def schedule_mismatches(spark: SparkSession, root: str) -> DataFrame:
 SCHEDULE_MISMATCHES_SQL = with_(SCHEDULE) + """,
 actual AS (
   SELECT plan_id, CAST(row_number() OVER (PARTITION BY plan_id ORDER BY due_date NULLS LAST, installment_id)
-         AS INTEGER) AS installment_no, due_date, monthly_payment_amount AS amount FROM installments),
+         AS INTEGER) AS installment_no, due_date, monthly_payment_amount AS amount
+  FROM installments WHERE plan_id IS NOT NULL),
 pairs AS (
   SELECT coalesce(e.plan_id, a.plan_id) AS plan_id, e.plan_id IS NOT NULL AS has_e, a.plan_id IS NOT NULL AS has_a,
          e.due_date AS e_due, a.due_date AS a_due, e.amount AS e_amount, a.amount AS a_amount
@@ -207,3 +208,22 @@ def recent_orders_window(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 RECENT_ORDERS_WINDOW_SQL = f"""
 SELECT * FROM purchases WHERE order_date >= TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 1 HOUR"""
 
+
+
+def collection_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Cash collected against each due month's installments, and the collected share."""
+    ctx = Lending(spark, root)
+    return L.collection_efficiency(ctx.installments, ctx.repayments)
+
+
+COLLECTION_EFFICIENCY_SQL = with_(CLEAN_INSTALLMENTS, CLEAN_REPAYMENTS) + f""",
+paid AS (SELECT installment_id, sum(amount_paid) AS paid, count(*) AS payments
+         FROM clean_repayments GROUP BY 1),
+per AS (
+  SELECT CAST(year(i.due_date) AS INTEGER) AS year, CAST(month(i.due_date) AS INTEGER) AS month,
+         count(*) AS installments, {money_sum('i.monthly_payment_amount')} AS due,
+         count(*) FILTER (WHERE p.payments > 0) AS paid_installments,
+         CAST(coalesce(sum(p.paid), 0) AS DECIMAL(20,2)) AS collected
+  FROM clean_installments i LEFT JOIN paid p ON i.installment_id = p.installment_id
+  WHERE i.due_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN due <> 0 THEN CAST(collected AS DOUBLE) / CAST(due AS DOUBLE) END AS collected_share FROM per"""

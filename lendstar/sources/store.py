@@ -17,8 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lendstar.sources.workspace import run_id
 
@@ -78,17 +77,17 @@ class Store:
         """Writes ``df`` once, split on the boolean column ``flag``.
 
         Returns a handle on the rows where ``flag`` is true and one on the rest
-        (None for a side with no rows), both read with ``schema``; the row
-        counts are observed during the write itself.
+        (None for a side with no rows), both read with ``schema``.  Which sides
+        hold rows is read from the written file listing, without another job.
         """
-        counts = Observation(f"split_{name}_{run_id('o').replace('-', '_')}")
-        observed = df.observe(counts, F.count_if(F.col(flag)).alias("yes"), F.count_if(~F.col(flag)).alias("no"))
-        whole = self.stage(f"_split_{name}", observed, (flag,))
-        got = counts.get
+        whole = self.stage(f"_split_{name}", df, (flag,))
+        files = self.spark.read.schema(whole.ddl).format("parquet").load(whole.path).inputFiles()
         ddl = ddl_of(schema)
-        yes = Staged(name, f"{whole.path}/{flag}=true", ddl, ()) if got["yes"] else None
-        no = Staged(name, f"{whole.path}/{flag}=false", ddl, ()) if got["no"] else None
-        return yes, no
+        sides = []
+        for value in ("true", "false"):
+            folder = f"{whole.path}/{flag}={value}"
+            sides.append(Staged(name, folder, ddl, ()) if any(f"/{flag}={value}/" in f for f in files) else None)
+        return sides[0], sides[1]
 
     def read_staged(self, staged: Staged) -> DataFrame:
         # The declared schema also reads a staged table that came out empty (no data files).

@@ -73,6 +73,7 @@ CASES = {
     "merchant_risk_scorecard": (risk.merchant_risk_scorecard, risk.MERCHANT_RISK_SCORECARD_SQL),
     "installment_vintage_delinquency": (risk.installment_vintage_delinquency,
                                         risk.INSTALLMENT_VINTAGE_DELINQUENCY_SQL),
+    "collection_efficiency": (lending.collection_efficiency, lending.COLLECTION_EFFICIENCY_SQL),
 }
 
 

@@ -12,6 +12,7 @@ checkpoint folder, and return what the job wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -229,11 +230,22 @@ CATCH_UP_T0 = "2026-01-01 00:00:00"
 
 
 def _load_after(spark: SparkSession, root: str, name: str, t0, as_of, lookback) -> DataFrame:
+    """Builds the warehouse as of ``t0``, then runs one load at ``as_of``.
+
+    The two snapshots are independent, so they are prepared from two threads
+    and Spark runs their jobs side by side.
+    """
     ops, dw = _stores(spark, name)
-    prepare_operational(spark, root, ops, visible_at=t0)
-    build_warehouse(ops, dw)
     later, _ = _stores(spark, f"{name}-later")
-    prepare_operational(spark, root, later, visible_at=as_of)
+
+    def initial() -> None:
+        prepare_operational(spark, root, ops, visible_at=t0)
+        build_warehouse(ops, dw)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(initial), pool.submit(prepare_operational, spark, root, later, as_of)]
+        for future in done:
+            future.result()
     return incremental_load(later, dw, as_of, lookback)
 
 

@@ -42,6 +42,7 @@ def _reports():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one job."""
     parser = argparse.ArgumentParser(prog="lendstar", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("admit", help="check raw tables, write accepted rows and the quarantine")

@@ -27,10 +27,12 @@ def ts_literal(value) -> Column:
 
 
 def hours(n: int) -> Column:
+    """A day-time interval of ``n`` hours."""
     return F.make_dt_interval(F.lit(0), F.lit(n), F.lit(0), F.lit(0))
 
 
 def days(n) -> Column:
+    """A day-time interval of ``n`` days (a number or a column)."""
     n = n if isinstance(n, Column) else F.lit(n)
     return F.make_dt_interval(n, F.lit(0), F.lit(0), F.lit(0))
 

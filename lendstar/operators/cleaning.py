@@ -32,6 +32,7 @@ def normalize_label(df: DataFrame, col: str, missing: str = "Unknown") -> DataFr
 
 
 def repair_text(df: DataFrame, col: str, old: str = "ERR", new: str = "00") -> DataFrame:
+    """Replaces every exact occurrence of ``old`` with ``new`` in a text column."""
     return df.withColumn(col, text.repair_text(col, old, new))
 
 

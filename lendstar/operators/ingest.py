@@ -44,6 +44,7 @@ def check_table(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> Data
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows with no rejection reason, without the reasons column."""
     return checked.where(F.size("_reasons") == 0).drop("_reasons")
 
 

@@ -85,6 +85,7 @@ def repayment_ledger(installments: DataFrame, paid_at, method) -> DataFrame:
 
 
 def paid_per_installment(repayments: DataFrame) -> DataFrame:
+    """Sum of non-NULL amounts paid and number of payments per installment."""
     return (repayments.where(F.col("installment_id").isNotNull())
             .groupBy("installment_id")
             .agg(money.money_sum("amount_paid").alias("paid"), F.count(F.lit(1)).alias("payments")))
@@ -111,6 +112,7 @@ def repayment_reconciliation(installments: DataFrame, repayments: DataFrame) ->
 
 
 def payment_amount_mismatches(repayments: DataFrame, installments: DataFrame) -> DataFrame:
+    """Repayments whose amount differs from the installment amount due."""
     due = installments.select("installment_id", F.col("monthly_payment_amount").alias("amount_due"))
     rows = (repayments.select("repayment_id", "installment_id", "amount_paid")
             .join(due, "installment_id", "inner")
@@ -139,10 +141,12 @@ def early_payment_days(repayments_with_due: DataFrame) -> DataFrame:
 
 
 def with_method(repayments: DataFrame) -> DataFrame:
+    """Adds ``method``: the payment method trimmed and lower-cased, NULL as 'unknown'."""
     return repayments.withColumn("method", text.normalize_method("payment_method"))
 
 
 def monthly_collections(repayments: DataFrame) -> DataFrame:
+    """Payments and money collected per month of payment and method."""
     rows = with_method(repayments).where(F.col("payment_date").isNotNull())
     return rows.groupBy(F.year("payment_date").cast("int").alias("year"),
                         F.month("payment_date").cast("int").alias("month"), "method").agg(
@@ -150,6 +154,7 @@ def monthly_collections(repayments: DataFrame) -> DataFrame:
 
 
 def payment_method_mix(repayments: DataFrame) -> DataFrame:
+    """Payments, money and share of all payments per method."""
     per = with_method(repayments).groupBy("method").agg(
         F.count(F.lit(1)).alias("payments"), money.money_sum("amount_paid").alias("collected"))
     total = repayments.select(F.count(F.lit(1))).scalar()
@@ -164,6 +169,7 @@ def ledger_sequence_numbers(repayments: DataFrame) -> DataFrame:
 
 
 def multi_plan_orders(plans: DataFrame) -> DataFrame:
+    """Orders with two or more plans: plan count, kept and last plan, distinct terms."""
     return (plans.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("plans"),
@@ -174,10 +180,12 @@ def multi_plan_orders(plans: DataFrame) -> DataFrame:
 
 
 def orders_without_plan(orders: DataFrame, plans: DataFrame) -> DataFrame:
+    """Orders that no plan names."""
     return orders.join(plans.where(F.col("order_id").isNotNull()).select("order_id"), "order_id", "left_anti")
 
 
 def merchant_catalog_summary(products: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Catalogue size and price range per merchant id, flagging ids unknown to merchants."""
     per = (products.where(F.col("merchant_id").isNotNull())
            .groupBy("merchant_id")
            .agg(F.count(F.lit(1)).alias("products"),

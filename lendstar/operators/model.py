@@ -46,15 +46,18 @@ def installment_features(installments: DataFrame, plans: DataFrame, purchases: D
 
 
 def settled(features: DataFrame) -> DataFrame:
+    """Settled installments (completed or late) labelled late = 1."""
     return (features.where(F.col("installment_status").isin("completed", "late"))
             .withColumn("label", (F.col("installment_status") == "late").cast("double")))
 
 
 def open_installments(features: DataFrame) -> DataFrame:
+    """Installments still open (active): the ones to score."""
     return features.where(F.col("installment_status") == "active")
 
 
 def pipeline() -> Pipeline:
+    """Imputation, category encoding, scaling and logistic regression."""
     imputed = [f"{c}_f" for c in NUMERIC]
     return Pipeline(stages=[
         Imputer(inputCols=list(NUMERIC), outputCols=imputed, strategy="median"),
@@ -70,10 +73,12 @@ def pipeline() -> Pipeline:
 
 
 def fit_late_model(training: DataFrame) -> PipelineModel:
+    """Fits the pipeline on labelled settled installments."""
     return pipeline().fit(training)
 
 
 def score_open(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Late probability of each given installment."""
     scored = fitted.transform(rows)
     return scored.select("installment_id", "installment_status",
                          vector_to_array("probability")[1].alias("late_probability"))

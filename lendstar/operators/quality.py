@@ -26,6 +26,7 @@ def find_duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 
 def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated or NULL keys of all seven operational tables."""
     return _union([find_duplicate_keys(tables[name], schemas.KEYS[name], name) for name in schemas.LOAD_ORDER])
 
 
@@ -39,6 +40,7 @@ def find_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, child_ta
 
 
 def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphaned references of every parent-child relationship."""
     return _union([
         find_orphans(tables[child], col, tables[parent], schemas.KEYS[parent], child, schemas.KEYS[child])
         for child, col, parent in schemas.REFERENCES])

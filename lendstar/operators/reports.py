@@ -17,14 +17,17 @@ from lendstar.operators import sequence
 
 
 def gmv_total() -> Column:
+    """Aggregate: exact GMV (sum of order amounts)."""
     return money.money_sum("total_amount").alias("gmv")
 
 
 def order_count() -> Column:
+    """Aggregate: number of fact rows."""
     return F.count(F.lit(1)).alias("orders")
 
 
 def interest_total() -> Column:
+    """Aggregate: flat interest revenue, rounded once."""
     return money.interest_sum().alias("interest_revenue")
 
 
@@ -37,14 +40,17 @@ def _month(c: str = "order_time") -> Column:
 
 
 def gmv(fact: DataFrame) -> DataFrame:
+    """Gross merchandise value in one row."""
     return fact.agg(gmv_total())
 
 
 def total_orders(fact: DataFrame) -> DataFrame:
+    """Number of financed orders in one row."""
     return fact.agg(order_count())
 
 
 def interest_revenue(fact: DataFrame) -> DataFrame:
+    """Flat interest revenue in one row."""
     return fact.agg(interest_total())
 
 
@@ -68,6 +74,7 @@ def merchant_volumes(fact: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def orders_by_hour(fact: DataFrame) -> DataFrame:
+    """Orders per hour of day of order time."""
     return (fact.where(F.col("order_time").isNotNull())
             .groupBy(F.hour("order_time").cast("int").alias("hour"))
             .agg(order_count()))
@@ -122,6 +129,7 @@ def merchant_rank_by_year(fact: DataFrame, measure: str = "interest_revenue") ->
 
 
 def merchant_yoy_growth(fact: DataFrame) -> DataFrame:
+    """Merchant GMV per year and growth over the calendar year before."""
     per = (fact.where(F.col("merchant_id").isNotNull() & F.col("order_time").isNotNull())
            .groupBy("merchant_id", _year()).agg(gmv_total()))
     out = _previous_year(per, "merchant_id", ["gmv"])
@@ -141,6 +149,7 @@ def top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFra
 
 
 def top_merchants_per_category(star: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` merchants with the highest GMV per category."""
     per = (star.where(F.col("merchant_id").isNotNull())
            .groupBy("category", "merchant_id").agg(gmv_total(), order_count()))
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("gmv"), F.asc("merchant_id"))
@@ -150,11 +159,13 @@ def top_merchants_per_category(star: DataFrame, k: int = 3) -> DataFrame:
 
 
 def city_order_volume(star: DataFrame) -> DataFrame:
+    """Orders, distinct buyers and GMV per customer city."""
     return star.groupBy("city").agg(
         order_count(), F.count_distinct("customer_id").alias("buyers"), gmv_total())
 
 
 def plan_mix_by_category(star: DataFrame) -> DataFrame:
+    """Orders and GMV per category, duration and rate, with the share within the category."""
     per = star.groupBy("category", "duration_months", "interest_rate").agg(order_count(), gmv_total())
     share = F.col("orders") / F.sum("orders").over(Window.partitionBy("category"))
     return per.select("category", "duration_months", "interest_rate", "orders", "gmv",
@@ -162,12 +173,14 @@ def plan_mix_by_category(star: DataFrame) -> DataFrame:
 
 
 def quarterly_interest_by_category(star: DataFrame) -> DataFrame:
+    """Orders and interest revenue per quarter and category."""
     return (star.where(F.col("order_time").isNotNull())
             .groupBy(_year(), F.quarter("order_time").cast("int").alias("quarter"), "category")
             .agg(order_count(), interest_total()))
 
 
 def merchant_commission_revenue(fact: DataFrame, merchants: DataFrame) -> DataFrame:
+    """GMV and commission per merchant and month, at the merchant's rate."""
     per = (fact.where(F.col("merchant_id").isNotNull() & F.col("order_time").isNotNull())
            .groupBy("merchant_id", _year(), _month()).agg(order_count(), gmv_total()))
     rates = F.broadcast(merchants.select("merchant_id", "commission_rate"))
@@ -204,6 +217,7 @@ def rolling_gmv(fact: DataFrame, days: int = 7) -> DataFrame:
 
 
 def signup_cohort_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buyers, orders and GMV by signup-month cohort and months since signup."""
     signups = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
     rows = fact.where(F.col("order_time").isNotNull()).join(signups, "customer_id", "inner")
     cohort = (F.year("signup_date") * 100 + F.month("signup_date")).cast("int")
@@ -214,6 +228,7 @@ def signup_cohort_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def first_order_lag(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whole days from signup to each customer's first financed order."""
     first = (fact.where(F.col("order_time").isNotNull() & F.col("customer_id").isNotNull())
              .groupBy("customer_id").agg(F.min("order_time").alias("first_order")))
     signups = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
@@ -223,6 +238,7 @@ def first_order_lag(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def repeat_customers_by_merchant(fact: DataFrame) -> DataFrame:
+    """Buyers per merchant and how many came back for a second order."""
     pairs = (fact.where(F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull())
              .groupBy("merchant_id", "customer_id").agg(F.count(F.lit(1)).alias("n")))
     per = pairs.groupBy("merchant_id").agg(
@@ -232,6 +248,7 @@ def repeat_customers_by_merchant(fact: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
+    """Per customer: orders, spend, interest, first and last order, average order value."""
     return (fact.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(order_count(), gmv_total(),

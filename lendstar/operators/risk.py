@@ -109,16 +109,19 @@ def _late_counts(rows: DataFrame, key) -> DataFrame:
 
 
 def late_rate_by_merchant(installments: DataFrame, plans: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Settled and late installments per merchant, through plan and order."""
     rows = installment_owners(installments, plans, purchases).where(F.col("merchant_id").isNotNull())
     return _late_counts(rows, "merchant_id")
 
 
 def late_rate_by_duration(installments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Settled and late installments per plan duration."""
     rows = installments.join(plans.select("plan_id", "duration_months"), "plan_id", "inner")
     return _late_counts(rows, "duration_months")
 
 
 def installment_status_by_due_month(installments: DataFrame) -> DataFrame:
+    """Installments and amounts per due month and status."""
     return (installments.where(F.col("due_date").isNotNull())
             .groupBy(F.year("due_date").cast("int").alias("year"),
                      F.month("due_date").cast("int").alias("month"),

@@ -15,10 +15,12 @@ DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 
 def strip(expr: str) -> str:
+    """SQL: the value without outer white space."""
     return f"trim({expr}, '{WHITESPACE}')"
 
 
 def normalize_label(expr: str) -> str:
+    """SQL: the normalised city label."""
     s = strip(expr)
     return (f"CASE WHEN {s} IS NULL OR lower({s}) = 'none' THEN 'Unknown' "
             f"ELSE upper(substr({s}, 1, 1)) || lower(substr({s}, 2)) END")
@@ -45,14 +47,17 @@ def interest(amount: str = "total_amount", rate: str = "interest_rate") -> str:
 
 
 def money_sum(expr: str) -> str:
+    """SQL: exact sum as DECIMAL(20,2)."""
     return f"CAST(sum({expr}) AS DECIMAL(20,2))"
 
 
 def whole_days(later: str, earlier: str) -> str:
+    """SQL: whole days from ``earlier`` to ``later``, rounded down."""
     return f"CAST(floor(date_diff('microsecond', {earlier}, {later}) / 86400000000.0) AS INTEGER)"
 
 
 def ts(value: str) -> str:
+    """SQL: a timestamp literal."""
     return f"TIMESTAMP '{value}'"
 
 
@@ -132,4 +137,5 @@ star AS (
 
 
 def with_(*ctes: str) -> str:
+    """SQL: a WITH clause of the given common table expressions."""
     return "WITH " + ",".join(ctes) + "\n"

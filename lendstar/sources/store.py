@@ -31,6 +31,7 @@ class Staged:
 
 
 def ddl_of(schema) -> str:
+    """Column list of a schema in DDL form."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 

@@ -16,6 +16,7 @@ DEFAULT_LAYOUT = "{root}/{name}.parquet"
 
 
 def table_path(root: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
+    """Location of one table under ``root``."""
     return layout.format(root=root.rstrip("/"), name=name)
 
 

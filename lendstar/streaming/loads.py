@@ -63,6 +63,7 @@ def arrivals_per_hour(orders: DataFrame) -> DataFrame:
 
 def start_arrivals_per_hour(orders_stream: DataFrame, out: Store, checkpoint: str, table: str = "arrivals_per_hour",
                             available_now: bool = True) -> StreamingQuery:
+    """Starts the arrivals-per-hour monitor over an order stream."""
     out.ensure()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -75,6 +76,7 @@ def start_arrivals_per_hour(orders_stream: DataFrame, out: Store, checkpoint: st
 # Collections per day -------------------------------------------------------------------
 
 def collections_per_day(repayments: DataFrame) -> DataFrame:
+    """Payments and money collected per calendar day of payment."""
     rows = repayments.where(F.col("payment_date").isNotNull())
     return rows.groupBy(F.to_date("payment_date").alias("day")).agg(
         F.count(F.lit(1)).alias("payments"), money.money_sum("amount_paid").alias("collected"))

@@ -124,3 +124,13 @@ def test_catch_up_equals_rebuild_for_new_orders(spark, small_root):
     full = {r.order_id: tuple(r) for r in jobs.build_warehouse(later, rebuilt).collect()}
     assert set(caught_up) == set(full)
     assert all(caught_up[k] == full[k] for k in set(full) - before)
+
+
+def test_end_to_end_months_add_up_to_the_fact(spark, small_root):
+    months = jobs.monthly_financials_end_to_end(spark, small_root).collect()
+    ops, dw = _stores(spark, "e2e-test")
+    jobs.prepare_operational(spark, small_root, ops)
+    fact = jobs.build_warehouse(ops, dw)
+    dated = fact.where(F.col("order_time").isNotNull())
+    assert sum(r.orders for r in months) == dated.count()
+    assert sum(r.gmv for r in months if r.gmv is not None) == dated.agg(F.sum("total_amount")).first()[0]

@@ -124,7 +124,20 @@ def attach_parent(child: DataFrame, parent: DataFrame, key: str, cols: list[str]
     return child.join(parent.select(key, *cols), key, "inner")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Casts columns to a declared schema (money to cents; ANSI mode rejects overflow)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform(df: DataFrame, schema, text_limits: dict[str, int] | None = None) -> DataFrame:
+    """Casts columns to a declared schema and fails the job on text longer than its limit.
+
+    Money is cast to cents (ANSI mode rejects a value that overflows its
+    precision); a text column named in ``text_limits`` raises an error for any
+    value with more characters than allowed.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        limit = (text_limits or {}).get(f.name)
+        if limit is not None:
+            c = F.when(F.char_length(c) > limit,
+                       F.raise_error(F.lit(f"{f.name} longer than {limit} characters"))).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 

@@ -228,3 +228,15 @@ def test_store_declares_appends_and_replaces(spark):
     assert sorted(r.merchant_id for r in store.table("dim_merchants").collect()) == [1, 2]
     store.replace("dim_merchants", row)
     assert [r.merchant_id for r in store.table("dim_merchants").collect()] == [1]
+
+
+def test_conform_casts_and_rejects_long_text(spark):
+    import pytest
+    df = spark.createDataFrame([(1, "Shop", "Retail", 3.5)], "merchant_id int, merchant_name string, "
+                               "category string, commission_rate double")
+    out = warehouse.conform(df, schemas.MERCHANTS, {"merchant_name": 100})
+    assert out.schema == schemas.MERCHANTS
+    assert out.first().commission_rate == D("3.50")
+    long_name = df.withColumn("merchant_name", F.lit("x" * 101))
+    with pytest.raises(Exception):
+        warehouse.conform(long_name, schemas.MERCHANTS, {"merchant_name": 100}).collect()

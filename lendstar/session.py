@@ -37,3 +37,12 @@ def builder(app_name: str = "lendstar", shuffle_partitions: int | None = None,
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """A starting shuffle partition count: about ``target_bytes`` per partition, at least 3 per core.
+
+    Adaptive execution then coalesces partitions that come out small, so
+    starting high costs little while starting low makes tasks spill.
+    """
+    return max(3 * cores, -(-input_bytes // target_bytes))

@@ -36,7 +36,8 @@ def installment_features(installments: DataFrame, plans: DataFrame, purchases: D
             .join(F.broadcast(merchants.select("merchant_id", "category")), "merchant_id", "left"))
     months = F.round(F.datediff("due_date", "order_date") / F.lit(30.0))
     return rows.select(
-        "installment_id", "installment_status",
+        "installment_id", "installment_status", "customer_id", "merchant_id", "due_date",
+        F.col("monthly_payment_amount").alias("amount_due"),
         *[F.col(c).cast("double").alias(c) for c in ("duration_months", "interest_rate", "monthly_payment_amount",
                                                       "order_amount", "credit_limit")],
         (F.col("order_amount").cast("double") / F.nullif(F.col("credit_limit").cast("double"), F.lit(0.0)))
@@ -80,8 +81,10 @@ def fit_late_model(training: DataFrame) -> PipelineModel:
 def score_open(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
     """Late probability of each given installment."""
     scored = fitted.transform(rows)
-    return scored.select("installment_id", "installment_status",
-                         vector_to_array("probability")[1].alias("late_probability"))
+    p = vector_to_array("probability")[1]
+    band = F.when(p >= 0.5, "high").when(p >= 0.2, "medium").otherwise("low")
+    return scored.select("installment_id", "customer_id", "merchant_id", "due_date", "amount_due",
+                         p.alias("late_probability"), band.alias("risk_band"))
 
 
 def holdout_auc(features: DataFrame, seed: int = 7, train_share: float = 0.8) -> float:

@@ -50,3 +50,17 @@ def test_cleaning_customers_twice_equals_once(spark, rows):
     twice = cleaning.clean_customers(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.where(F.col("city") != text.strip("city")).count() == 0
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.integers(-2_000_000, 9_999_999)), min_size=1, max_size=60))
+def test_exact_mean_rounds_half_up_like_decimal(spark, cents):
+    from decimal import ROUND_HALF_UP
+
+    from lendstar.functions import money
+    values = [None if c is None else Decimal(c).scaleb(-2) for c in cents]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(10,2)")
+    got = df.agg(money.exact_mean("v").cast("decimal(10,2)")).first()[0]
+    present = [v for v in values if v is not None]
+    want = (sum(present) / len(present)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if present else None
+    assert got == want

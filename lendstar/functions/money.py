@@ -48,3 +48,19 @@ def ratio(num, den) -> Column:
     """num / den as double, NULL when the denominator is zero or NULL."""
     den = _col(den)
     return F.when(den != 0, _col(num).cast("double") / den.cast("double"))
+
+
+def split_evenly(amount, parts) -> Column:
+    """amount / parts rounded half up (away from zero) to cents, as DECIMAL(10,2).
+
+    Works in integer cents: Spark keeps decimals of up to 18 digits in a
+    long, while a plain decimal division widens to more digits and falls back
+    to arbitrary-precision objects, many times slower per row.
+    """
+    cents = (_col(amount) * 100).cast("long")
+    n = _col(parts).cast("long")
+    twice = F.abs(cents) * 2 + n
+    # Integer division: the remainder is taken off first, so the quotient is whole.
+    magnitude = ((twice - F.pmod(twice, n * 2)) / (n * 2)).cast("long")
+    rounded = F.when(cents < 0, -magnitude).otherwise(magnitude)
+    return (rounded.cast("decimal(12,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(10,2)")

@@ -31,7 +31,7 @@ def installment_schedule(plans: DataFrame, purchases: DataFrame, period_days: in
             .select("plan_id",
                     m.cast("int").alias("installment_no"),
                     (F.col("order_date") + tf.days(m * period_days)).alias("due_date"),
-                    F.round(base / F.col("duration_months"), 2).cast("decimal(10,2)").alias("amount")))
+                    money.split_evenly(base, "duration_months").alias("amount")))
 
 
 def schedule_mismatches(expected: DataFrame, installments: DataFrame) -> DataFrame:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from lendstar.plans import cleaning, lending, quality, reports, risk
 
 
+def _explained(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explained(df, "simple")
 
 
 READ_ONLY = [
@@ -48,6 +58,6 @@ def test_fact_only_reports_do_not_join_customers_dimension(spark, small_root):
 def test_only_bounded_tables_are_broadcast_by_hint(spark, small_root):
     # Plans built by the library hint broadcasts only for merchants and the calendar.
     df = cleaning.star_view(spark, small_root)
-    logical = df._jdf.queryExecution().analyzed().toString()
-    hinted = logical.count("broadcast")
-    assert hinted <= 2
+    text = _explained(df, "extended")
+    analyzed = text.split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
+    assert analyzed.count("ResolvedHint (strategy=broadcast)") == 2

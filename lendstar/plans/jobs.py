@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from lendstar.functions import time as tf
 from lendstar.operators import cleaning, ingest, merges, reports, warehouse
+from lendstar.plans.sql_fragments import ADMITTED_CLEAN, admitted_ctes, interest, money_sum, quarantine_sql, with_
 from lendstar.sources import schemas, tables
 from lendstar.sources.store import Store
 from lendstar.sources.workspace import new_workspace, run_id
@@ -259,3 +260,26 @@ def catch_up_fact_load(spark: SparkSession, root: str, as_of: str = HOURLY_AS_OF
                        t0: str = CATCH_UP_T0) -> DataFrame:
     """Warehouse built at ``t0``, then a catch-up run at ``as_of`` with no time window."""
     return _load_after(spark, root, "catchup", t0, as_of, None)
+
+
+# Plain-SQL statements of what the writing jobs return (admission, cleaning reload, rebuild).
+
+INGEST_OPERATIONAL_TABLES_SQL = with_(admitted_ctes()) + quarantine_sql()
+
+QUARANTINE_SUMMARY_SQL = with_(admitted_ctes()) + (
+    "SELECT table_name, reason, count(*) AS rows FROM (" + quarantine_sql() + ") GROUP BY 1, 2")
+
+CLEAN_OPERATIONAL_TABLES_SQL = with_(ADMITTED_CLEAN) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ok_{name}) AS rows_read, "
+    f"(SELECT count(*) FROM {written}) AS rows_written"
+    for name, written in (("customers", "cl_customers"), ("merchants", "ok_merchants"),
+                          ("products", "ok_products"), ("purchases", "cl_purchases"),
+                          ("payment_plans", "ok_payment_plans"), ("installments", "cl_installments"),
+                          ("repayments_log", "cl_repayments")))
+
+BUILD_WAREHOUSE_SQL = with_(ADMITTED_CLEAN) + "SELECT " + ", ".join(schemas.FACT_COLUMNS) + " FROM dw_fact"
+
+MONTHLY_FINANCIALS_END_TO_END_SQL = with_(ADMITTED_CLEAN) + f"""
+SELECT CAST(year(order_time) AS INTEGER) AS year, CAST(month(order_time) AS INTEGER) AS month,
+       {money_sum('total_amount')} AS gmv, count(*) AS orders, {interest()} AS interest_revenue
+FROM dw_fact WHERE order_time IS NOT NULL GROUP BY 1, 2"""

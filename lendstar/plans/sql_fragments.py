@@ -61,63 +61,85 @@ def ts(value: str) -> str:
     return f"TIMESTAMP '{value}'"
 
 
-CLEAN_CUSTOMERS = f"""
-clean_customers AS (
+def clean_customers_cte(customers: str = "customers", name: str = "clean_customers") -> str:
+    return f"""
+{name} AS (
   SELECT customer_id,
          {strip('full_name')} AS full_name,
          {normalize_label('city')} AS city,
          replace(phone_number, 'ERR', '00') AS phone_number,
          abs(credit_limit) AS credit_limit,
          signup_date
-  FROM customers
+  FROM {customers}
 )"""
 
-CLEAN_ORDERS = f"""
-order_mean AS (SELECT {exact_mean('total_amount')} AS m FROM purchases),
-clean_orders AS (
+
+CLEAN_CUSTOMERS = clean_customers_cte()
+
+def clean_orders_cte(purchases: str = "purchases", customers: str = "customers",
+                     name: str = "clean_orders") -> str:
+    return f"""
+{name}_mean AS (SELECT {exact_mean('total_amount')} AS m FROM {purchases}),
+{name} AS (
   SELECT p.order_id, p.customer_id, p.merchant_id,
-         CAST(coalesce(p.total_amount, (SELECT m FROM order_mean)) AS DECIMAL(10,2)) AS total_amount,
+         CAST(coalesce(p.total_amount, (SELECT m FROM {name}_mean)) AS DECIMAL(10,2)) AS total_amount,
          CASE WHEN p.order_date < c.signup_date THEN c.signup_date + INTERVAL 1 HOUR
               ELSE p.order_date END AS order_date,
          p.loaded_at
-  FROM purchases p JOIN customers c ON p.customer_id = c.customer_id
+  FROM {purchases} p JOIN {customers} c ON p.customer_id = c.customer_id
 )"""
 
-CLEAN_INSTALLMENTS = f"""
-installment_mean AS (
-  SELECT {exact_mean('monthly_payment_amount')} AS m FROM installments
+
+CLEAN_ORDERS = clean_orders_cte()
+
+def clean_installments_cte(installments: str = "installments", name: str = "clean_installments") -> str:
+    return f"""
+{name}_mean AS (
+  SELECT {exact_mean('monthly_payment_amount')} AS m FROM {installments}
   WHERE monthly_payment_amount < 50000.00
 ),
-clean_installments AS (
+{name} AS (
   SELECT installment_id, plan_id, due_date,
-         CAST(CASE WHEN monthly_payment_amount > 50000.00 THEN (SELECT m FROM installment_mean)
+         CAST(CASE WHEN monthly_payment_amount > 50000.00 THEN (SELECT m FROM {name}_mean)
                    ELSE monthly_payment_amount END AS DECIMAL(10,2)) AS monthly_payment_amount,
          CASE WHEN installment_status IN ('completed', 'active', 'late') THEN installment_status
               ELSE 'active' END AS installment_status
-  FROM installments
+  FROM {installments}
 )"""
 
-CLEAN_REPAYMENTS = """
-clean_repayments AS (
+
+CLEAN_INSTALLMENTS = clean_installments_cte()
+
+def clean_repayments_cte(repayments: str = "repayments_log", installments: str = "installments",
+                         name: str = "clean_repayments") -> str:
+    return f"""
+{name} AS (
   SELECT r.repayment_id, r.installment_id, r.amount_paid,
          CASE WHEN r.payment_date < i.due_date - INTERVAL 360 DAY THEN i.due_date - INTERVAL 1 DAY
               ELSE r.payment_date END AS payment_date,
          r.payment_method, i.due_date
-  FROM repayments_log r JOIN installments i ON r.installment_id = i.installment_id
+  FROM {repayments} r JOIN {installments} i ON r.installment_id = i.installment_id
 )"""
 
-FACT = CLEAN_ORDERS + """,
-first_plan AS (
+
+CLEAN_REPAYMENTS = clean_repayments_cte()
+
+def fact_cte(orders: str = "clean_orders", plans: str = "payment_plans", name: str = "fact") -> str:
+    return f"""
+{name}_first_plan AS (
   SELECT order_id, duration_months, interest_rate FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY plan_id) AS rn
-    FROM payment_plans WHERE order_id IS NOT NULL) WHERE rn = 1
+    FROM {plans} WHERE order_id IS NOT NULL) WHERE rn = 1
 ),
-fact AS (
+{name} AS (
   SELECT o.order_id, o.customer_id, o.merchant_id, CAST(o.order_date AS DATE) AS order_date_key,
          o.total_amount, o.order_date AS order_time, f.duration_months, f.interest_rate
-  FROM clean_orders o JOIN first_plan f ON o.order_id = f.order_id
+  FROM {orders} o JOIN {name}_first_plan f ON o.order_id = f.order_id
 )"""
 
+
+FACT = CLEAN_ORDERS + "," + fact_cte()
+
 CALENDAR = """
 calendar AS (
   SELECT CAST(d AS DATE) AS date_key, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
@@ -139,3 +161,43 @@ star AS (
 def with_(*ctes: str) -> str:
     """SQL: a WITH clause of the given common table expressions."""
     return "WITH " + ",".join(ctes) + "\n"
+
+
+def admitted_ctes(prefix: str = "ok_") -> str:
+    """SQL: per table, ``checked_<t>`` (rows with their rejection reasons) and ``<prefix><t>`` (accepted rows).
+
+    Built from the same keys, text limits and references as the Spark job.
+    """
+    from lendstar.sources import schemas
+    ctes = []
+    for name in schemas.LOAD_ORDER:
+        key = schemas.KEYS[name]
+        reasons = [f"CASE WHEN t.{key} IS NULL THEN 'null key' END",
+                   f"CASE WHEN t.{key} IN (SELECT {key} FROM dup_{name}) THEN 'duplicate key' END"]
+        reasons += [f"CASE WHEN length(t.{col}) > {limit} THEN 'too long: {col}' END"
+                    for col, limit in schemas.TEXT_LIMITS.get(name, {}).items()]
+        for child, col, parent in schemas.REFERENCES:
+            if child == name:
+                reasons.append(f"CASE WHEN t.{col} IS NOT NULL AND t.{col} NOT IN "
+                               f"(SELECT {schemas.KEYS[parent]} FROM {prefix}{parent}) THEN 'missing parent: {col}' END")
+        ctes.append(f"dup_{name} AS (SELECT {key} FROM {name} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+        ctes.append(f"checked_{name} AS (SELECT t.*, list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL) "
+                    f"AS reasons FROM {name} t)")
+        ctes.append(f"{prefix}{name} AS (SELECT * EXCLUDE (reasons) FROM checked_{name} WHERE len(reasons) = 0)")
+    return ",\n".join(ctes)
+
+
+def quarantine_sql() -> str:
+    """SQL: one row per rejected row and reason."""
+    from lendstar.sources import schemas
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST({schemas.KEYS[name]} AS BIGINT) AS row_key, unnest(reasons) AS reason "
+        f"FROM checked_{name} WHERE len(reasons) > 0" for name in schemas.LOAD_ORDER)
+
+
+# Admitted, then cleaned: what the cleaning reload writes and the rebuild reads.
+ADMITTED_CLEAN = (admitted_ctes() + "," + clean_customers_cte("ok_customers", "cl_customers") + ","
+                  + clean_orders_cte("ok_purchases", "ok_customers", "cl_purchases") + ","
+                  + clean_installments_cte("ok_installments", "cl_installments") + ","
+                  + clean_repayments_cte("ok_repayments_log", "cl_installments", "cl_repayments") + ","
+                  + fact_cte("cl_purchases", "ok_payment_plans", "dw_fact"))

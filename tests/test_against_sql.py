@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendstar.plans import cleaning, lending, quality, reports, risk
+from lendstar.plans import cleaning, jobs, lending, quality, reports, risk
 from tests.conftest import assert_same
 
 CASES = {
@@ -74,6 +74,11 @@ CASES = {
     "installment_vintage_delinquency": (risk.installment_vintage_delinquency,
                                         risk.INSTALLMENT_VINTAGE_DELINQUENCY_SQL),
     "collection_efficiency": (lending.collection_efficiency, lending.COLLECTION_EFFICIENCY_SQL),
+    "ingest_operational_tables": (jobs.ingest_operational_tables_job, jobs.INGEST_OPERATIONAL_TABLES_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, jobs.QUARANTINE_SUMMARY_SQL),
+    "clean_operational_tables": (jobs.clean_operational_tables_job, jobs.CLEAN_OPERATIONAL_TABLES_SQL),
+    "build_warehouse": (jobs.build_warehouse_job, jobs.BUILD_WAREHOUSE_SQL),
+    "monthly_financials_end_to_end": (jobs.monthly_financials_end_to_end, jobs.MONTHLY_FINANCIALS_END_TO_END_SQL),
 }
 
 
@@ -84,6 +89,7 @@ def test_matches_sql(spark, mid_root, name):
 
 
 @pytest.mark.parametrize("name", ["clean_orders", "fact_orders", "monthly_trend", "orphan_audit",
+                                  "ingest_operational_tables", "clean_operational_tables",
                                   "duplicate_key_audit", "repayment_reconciliation", "customer_rfm_segments",
                                   "ledger_sequence_numbers", "schedule_mismatches", "top_customers"])
 def test_matches_sql_on_odd_rows(spark, name):

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from lendstar.functions import time as tf
 from lendstar.operators import cleaning, ingest, merges, reports, warehouse
-from lendstar.plans.sql_fragments import ADMITTED_CLEAN, admitted_ctes, interest, money_sum, quarantine_sql, with_
+from lendstar.plans.sql_fragments import (ADMITTED_CLEAN, admitted_ctes, interest, money_sum, quarantine_sql,
+                                          snapshot_fact_ctes, with_)
 from lendstar.sources import schemas, tables
 from lendstar.sources.store import Store
 from lendstar.sources.workspace import new_workspace, run_id
@@ -283,3 +284,18 @@ MONTHLY_FINANCIALS_END_TO_END_SQL = with_(ADMITTED_CLEAN) + f"""
 SELECT CAST(year(order_time) AS INTEGER) AS year, CAST(month(order_time) AS INTEGER) AS month,
        {money_sum('total_amount')} AS gmv, count(*) AS orders, {interest()} AS interest_revenue
 FROM dw_fact WHERE order_time IS NOT NULL GROUP BY 1, 2"""
+
+
+def _load_sql(t0: str, as_of: str, lookback_hours: int | None) -> str:
+    window = (f" AND order_time >= TIMESTAMP '{as_of}' - INTERVAL {lookback_hours} HOUR"
+              if lookback_hours is not None else "")
+    cols = ", ".join(schemas.FACT_COLUMNS)
+    return with_(snapshot_fact_ctes(t0, "0"), snapshot_fact_ctes(as_of, "1")) + f"""
+SELECT {cols} FROM fact0
+UNION ALL
+SELECT {cols} FROM fact1 WHERE order_id NOT IN (SELECT order_id FROM fact0){window}"""
+
+
+HOURLY_INCREMENTAL_LOAD_SQL = _load_sql(HOURLY_T0, HOURLY_AS_OF, 1)
+
+CATCH_UP_FACT_LOAD_SQL = _load_sql(CATCH_UP_T0, HOURLY_AS_OF, None)

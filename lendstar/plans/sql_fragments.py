@@ -163,30 +163,48 @@ def with_(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
-def admitted_ctes(prefix: str = "ok_") -> str:
-    """SQL: per table, ``checked_<t>`` (rows with their rejection reasons) and ``<prefix><t>`` (accepted rows).
+def admitted_ctes(prefix: str = "ok_", source: str = "", tag: str = "") -> str:
+    """SQL: per table, ``checked<tag>_<t>`` (rows with their rejection reasons) and ``<prefix><t>`` (accepted).
 
-    Built from the same keys, text limits and references as the Spark job.
+    Built from the same keys, text limits and references as the Spark job;
+    tables are read from ``<source><t>``.
     """
     from lendstar.sources import schemas
     ctes = []
     for name in schemas.LOAD_ORDER:
         key = schemas.KEYS[name]
+        dup, checked = f"dup{tag}_{name}", f"checked{tag}_{name}"
         reasons = [f"CASE WHEN t.{key} IS NULL THEN 'null key' END",
-                   f"CASE WHEN t.{key} IN (SELECT {key} FROM dup_{name}) THEN 'duplicate key' END"]
+                   f"CASE WHEN t.{key} IN (SELECT {key} FROM {dup}) THEN 'duplicate key' END"]
         reasons += [f"CASE WHEN length(t.{col}) > {limit} THEN 'too long: {col}' END"
                     for col, limit in schemas.TEXT_LIMITS.get(name, {}).items()]
         for child, col, parent in schemas.REFERENCES:
             if child == name:
                 reasons.append(f"CASE WHEN t.{col} IS NOT NULL AND t.{col} NOT IN "
                                f"(SELECT {schemas.KEYS[parent]} FROM {prefix}{parent}) THEN 'missing parent: {col}' END")
-        ctes.append(f"dup_{name} AS (SELECT {key} FROM {name} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
-        ctes.append(f"checked_{name} AS (SELECT t.*, list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL) "
-                    f"AS reasons FROM {name} t)")
-        ctes.append(f"{prefix}{name} AS (SELECT * EXCLUDE (reasons) FROM checked_{name} WHERE len(reasons) = 0)")
+        ctes.append(f"{dup} AS (SELECT {key} FROM {source}{name} WHERE {key} IS NOT NULL GROUP BY 1 "
+                    f"HAVING count(*) > 1)")
+        ctes.append(f"{checked} AS (SELECT t.*, list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL) "
+                    f"AS reasons FROM {source}{name} t)")
+        ctes.append(f"{prefix}{name} AS (SELECT * EXCLUDE (reasons) FROM {checked} WHERE len(reasons) = 0)")
     return ",\n".join(ctes)
 
 
+def snapshot_fact_ctes(at: str, tag: str) -> str:
+    """SQL: the rebuilt fact ``fact<tag>`` of the rows visible at ``at`` (loaded_at <= at), admitted and cleaned."""
+    from lendstar.sources import schemas
+    visible = ",\n".join(
+        f"v{tag}_{name} AS (SELECT * FROM {name}"
+        + (f" WHERE loaded_at <= TIMESTAMP '{at}'" if "loaded_at" in schemas.OPERATIONAL[name].fieldNames() else "")
+        + ")" for name in schemas.LOAD_ORDER)
+    return ",".join([
+        visible,
+        admitted_ctes(f"ok{tag}_", f"v{tag}_", tag),
+        clean_orders_cte(f"ok{tag}_purchases", f"ok{tag}_customers", f"cl{tag}_purchases"),
+        fact_cte(f"cl{tag}_purchases", f"ok{tag}_payment_plans", f"fact{tag}"),
+    ])
+
+
 def quarantine_sql() -> str:
     """SQL: one row per rejected row and reason."""
     from lendstar.sources import schemas

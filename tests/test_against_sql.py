@@ -79,6 +79,8 @@ CASES = {
     "clean_operational_tables": (jobs.clean_operational_tables_job, jobs.CLEAN_OPERATIONAL_TABLES_SQL),
     "build_warehouse": (jobs.build_warehouse_job, jobs.BUILD_WAREHOUSE_SQL),
     "monthly_financials_end_to_end": (jobs.monthly_financials_end_to_end, jobs.MONTHLY_FINANCIALS_END_TO_END_SQL),
+    "hourly_incremental_load": (jobs.hourly_incremental_load, jobs.HOURLY_INCREMENTAL_LOAD_SQL),
+    "catch_up_fact_load": (jobs.catch_up_fact_load, jobs.CATCH_UP_FACT_LOAD_SQL),
 }
 
 

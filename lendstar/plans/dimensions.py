@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import merges, warehouse
 from lendstar.plans.context import Lending
+from lendstar.plans.sql_fragments import clean_customers_cte, with_
 from lendstar.sources import schemas
 from lendstar.sources.store import Store
 from lendstar.sources.workspace import new_workspace, run_id
@@ -54,3 +55,33 @@ def apply_merchant_updates(spark: SparkSession, root: str) -> DataFrame:
     dw = _dimension_store(spark, "merchant-updates")
     dw.replace("dim_merchants", warehouse.dim_merchants(ctx.merchants))
     return apply_merchant_feed(dw, ctx.raw("merchant_updates"))
+
+
+# Newest version per key; ties fall to the greatest credit limit / commission rate (NULL lowest), then to
+# the greatest remaining columns, the same order the Spark job's struct maximum uses.
+LATEST_CUSTOMER_VERSIONS = """
+latest_customer_versions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC,
+             credit_limit DESC NULLS LAST, full_name DESC NULLS LAST, city DESC NULLS LAST,
+             phone_number DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
+    FROM customer_updates) WHERE rn = 1
+)"""
+
+APPLY_CUSTOMER_UPDATES_SQL = with_(clean_customers_cte(), LATEST_CUSTOMER_VERSIONS,
+                                   clean_customers_cte("latest_customer_versions", "clean_versions")) + """
+SELECT customer_id, full_name, city, credit_limit FROM clean_customers
+WHERE customer_id NOT IN (SELECT customer_id FROM clean_versions)
+UNION ALL
+SELECT customer_id, full_name, city, credit_limit FROM clean_versions"""
+
+APPLY_MERCHANT_UPDATES_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY updated_at DESC,
+             commission_rate DESC NULLS LAST, merchant_name DESC NULLS LAST, category DESC NULLS LAST) AS rn
+    FROM merchant_updates) WHERE rn = 1)
+SELECT merchant_id, merchant_name, category, commission_rate FROM merchants
+WHERE merchant_id NOT IN (SELECT merchant_id FROM latest)
+UNION ALL
+SELECT merchant_id, merchant_name, category, commission_rate FROM latest"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendstar.plans import cleaning, jobs, lending, quality, reports, risk
+from lendstar.plans import cleaning, dimensions, jobs, lending, quality, reports, risk
 from tests.conftest import assert_same
 
 CASES = {
@@ -81,6 +81,8 @@ CASES = {
     "monthly_financials_end_to_end": (jobs.monthly_financials_end_to_end, jobs.MONTHLY_FINANCIALS_END_TO_END_SQL),
     "hourly_incremental_load": (jobs.hourly_incremental_load, jobs.HOURLY_INCREMENTAL_LOAD_SQL),
     "catch_up_fact_load": (jobs.catch_up_fact_load, jobs.CATCH_UP_FACT_LOAD_SQL),
+    "apply_customer_updates": (dimensions.apply_customer_updates, dimensions.APPLY_CUSTOMER_UPDATES_SQL),
+    "apply_merchant_updates": (dimensions.apply_merchant_updates, dimensions.APPLY_MERCHANT_UPDATES_SQL),
 }
 
 
@@ -92,6 +94,7 @@ def test_matches_sql(spark, mid_root, name):
 
 @pytest.mark.parametrize("name", ["clean_orders", "fact_orders", "monthly_trend", "orphan_audit",
                                   "ingest_operational_tables", "clean_operational_tables",
+                                  "apply_customer_updates", "apply_merchant_updates",
                                   "duplicate_key_audit", "repayment_reconciliation", "customer_rfm_segments",
                                   "ledger_sequence_numbers", "schedule_mismatches", "top_customers"])
 def test_matches_sql_on_odd_rows(spark, name):

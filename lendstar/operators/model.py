@@ -57,7 +57,7 @@ def open_installments(features: DataFrame) -> DataFrame:
     return features.where(F.col("installment_status") == "active")
 
 
-def pipeline() -> Pipeline:
+def late_model_stages() -> Pipeline:
     """Imputation, category encoding, scaling and logistic regression."""
     imputed = [f"{c}_f" for c in NUMERIC]
     return Pipeline(stages=[
@@ -75,7 +75,7 @@ def pipeline() -> Pipeline:
 
 def fit_late_model(training: DataFrame) -> PipelineModel:
     """Fits the pipeline on labelled settled installments."""
-    return pipeline().fit(training)
+    return late_model_stages().fit(training)
 
 
 def score_open(fitted: PipelineModel, rows: DataFrame) -> DataFrame:

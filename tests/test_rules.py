@@ -1,4 +1,7 @@
-"""Boundary cases of the cleaning, warehouse and merge rules on small rows built here."""
+"""Boundary cases of the cleaning, warehouse and merge rules on small rows built here.
+
+Names, phone numbers, cities and amounts in these rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import graph, model
 from lendstar.plans.context import Lending
+from lendstar.plans.sql_fragments import clean_customers_cte, with_
 from lendstar.sources.workspace import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
@@ -21,6 +22,24 @@ def linked_customer_groups(spark: SparkSession, root: str) -> DataFrame:
     return graph.linked_customer_groups(Lending(spark, root).customers)
 
 
+# The same groups by a recursive walk over customer pairs that share a key (fine as a test statement on
+# small tables; the Spark job never forms pairs).
+LINKED_CUSTOMER_GROUPS_SQL = "WITH RECURSIVE" + with_(clean_customers_cte())[len("WITH"):] + """,
+link_keys AS (
+  SELECT customer_id, 'phone:' || phone_number AS k FROM clean_customers WHERE phone_number IS NOT NULL
+  UNION
+  SELECT customer_id, 'name:' || lower(full_name) || chr(0) || 'city:' || coalesce(city, chr(0)) FROM clean_customers
+  WHERE full_name IS NOT NULL),
+edges AS (SELECT a.customer_id AS src, b.customer_id AS dst FROM link_keys a JOIN link_keys b ON a.k = b.k
+          WHERE a.customer_id <> b.customer_id),
+walk(node, label) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT e.dst, w.label FROM walk w JOIN edges e ON w.node = e.src),
+groups AS (SELECT node AS customer_id, min(label) AS group_id FROM walk GROUP BY 1)
+SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
+
+
 def approx_distinct_customers_per_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Orders and an estimated count of distinct buyers per merchant, in one sketching pass."""
     orders = Lending(spark, root).raw("purchases").where(F.col("merchant_id").isNotNull())

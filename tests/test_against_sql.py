@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendstar.plans import cleaning, dimensions, jobs, lending, quality, reports, risk
+from lendstar.plans import analytics, cleaning, dimensions, jobs, lending, quality, reports, risk
 from tests.conftest import assert_same
 
 CASES = {
@@ -83,6 +83,7 @@ CASES = {
     "catch_up_fact_load": (jobs.catch_up_fact_load, jobs.CATCH_UP_FACT_LOAD_SQL),
     "apply_customer_updates": (dimensions.apply_customer_updates, dimensions.APPLY_CUSTOMER_UPDATES_SQL),
     "apply_merchant_updates": (dimensions.apply_merchant_updates, dimensions.APPLY_MERCHANT_UPDATES_SQL),
+    "linked_customer_groups": (analytics.linked_customer_groups, analytics.LINKED_CUSTOMER_GROUPS_SQL),
 }
 
 
@@ -94,7 +95,7 @@ def test_matches_sql(spark, mid_root, name):
 
 @pytest.mark.parametrize("name", ["clean_orders", "fact_orders", "monthly_trend", "orphan_audit",
                                   "ingest_operational_tables", "clean_operational_tables",
-                                  "apply_customer_updates", "apply_merchant_updates",
+                                  "apply_customer_updates", "apply_merchant_updates", "linked_customer_groups",
                                   "duplicate_key_audit", "repayment_reconciliation", "customer_rfm_segments",
                                   "ledger_sequence_numbers", "schedule_mismatches", "top_customers"])
 def test_matches_sql_on_odd_rows(spark, name):

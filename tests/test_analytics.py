@@ -142,3 +142,16 @@ def test_odd_tables_run_everywhere(spark):
     for job in (analytics.approx_distinct_customers_per_merchant, analytics.approx_order_amount_quantiles,
                 analytics.linked_customer_groups, dimensions.apply_customer_updates):
         job(spark, root).count()
+
+
+def test_linked_groups_match_sql_on_linked_rows(spark, tmp_path):
+    from tests.conftest import assert_same
+    # Made-up customers with chains of shared phones and names.
+    rows = [(1, "Ann", "Giza", "p1"), (2, "Bob", "Tanta", "p1"), (3, "bob ", "tanta", "p3"), (4, "Cy", "Giza", "p3"),
+            (5, "Dee", "Giza", None), (6, "EVE", "Giza", None), (7, "eve", "Giza", "p7"), (8, "Eve", "Tanta", None),
+            (9, None, None, "p7"), (10, "Zed", None, None), (11, "zed", "none", None)]
+    root = str(tmp_path / "tables")
+    spark.createDataFrame([(i, n, c, p, D("1.00"), None) for i, n, c, p in rows], schemas.CUSTOMERS) \
+        .write.parquet(os.path.join(root, "customers.parquet"))
+    assert_same(analytics.linked_customer_groups(spark, root), root, analytics.LINKED_CUSTOMER_GROUPS_SQL)
+    assert analytics.linked_customer_groups(spark, root).count() == 9

@@ -38,9 +38,15 @@ def _open(df: DataFrame) -> DataFrame:
 
 
 def customer_outstanding_balance(installments: DataFrame, plans: DataFrame, purchases: DataFrame,
-                                 as_of) -> DataFrame:
-    """Unpaid balance per customer and the part of it overdue at ``as_of``."""
+                                 as_of, customers: DataFrame | None = None) -> DataFrame:
+    """Unpaid balance per customer and the part of it overdue at ``as_of``.
+
+    With ``customers`` given, installments of orders whose customer is not in
+    it are left out (a semi-join; the key side is never repeated).
+    """
     rows = _open(installment_owners(installments, plans, purchases)).where(F.col("customer_id").isNotNull())
+    if customers is not None:
+        rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
     overdue = F.col("due_date") < tf.ts_literal(as_of)
     amount = F.col("monthly_payment_amount")
     return rows.groupBy("customer_id").agg(
@@ -108,9 +114,12 @@ def _late_counts(rows: DataFrame, key) -> DataFrame:
             .withColumn("late_rate", money.ratio("late", "settled")))
 
 
-def late_rate_by_merchant(installments: DataFrame, plans: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Settled and late installments per merchant, through plan and order."""
+def late_rate_by_merchant(installments: DataFrame, plans: DataFrame, purchases: DataFrame,
+                          merchants: DataFrame | None = None) -> DataFrame:
+    """Settled and late installments per merchant, through plan and order (known merchants only if given)."""
     rows = installment_owners(installments, plans, purchases).where(F.col("merchant_id").isNotNull())
+    if merchants is not None:
+        rows = rows.join(F.broadcast(merchants.select("merchant_id")), "merchant_id", "left_semi")
     return _late_counts(rows, "merchant_id")
 
 

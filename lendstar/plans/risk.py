@@ -13,7 +13,8 @@ AS_OF_SQL = f"TIMESTAMP '{DEFAULT_AS_OF}'"
 
 
 def _balances(ctx: Lending, as_of) -> DataFrame:
-    return risk.customer_outstanding_balance(ctx.installments, ctx.plans, ctx.raw("purchases"), as_of)
+    return risk.customer_outstanding_balance(ctx.installments, ctx.plans, ctx.raw("purchases"), as_of,
+                                             ctx.raw("customers"))
 
 
 def customer_outstanding_balance(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -34,7 +35,8 @@ balances AS (
   SELECT customer_id, count(*) AS open_installments, {money_sum('monthly_payment_amount')} AS outstanding,
          count(*) FILTER (WHERE due_date < {AS_OF_SQL}) AS overdue_installments,
          {money_sum(f'CASE WHEN due_date < {AS_OF_SQL} THEN monthly_payment_amount END')} AS overdue
-  FROM owned WHERE installment_status IN ('active', 'late') AND customer_id IS NOT NULL GROUP BY 1
+  FROM owned WHERE installment_status IN ('active', 'late') AND customer_id IS NOT NULL
+    AND customer_id IN (SELECT customer_id FROM customers) GROUP BY 1
 )"""
 
 CUSTOMER_OUTSTANDING_BALANCE_SQL = with_(BALANCES) + "SELECT * FROM balances"
@@ -105,13 +107,14 @@ GROUP BY 1, 2"""
 def late_rate_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Share of settled installments that went late, per merchant."""
     ctx = Lending(spark, root)
-    return risk.late_rate_by_merchant(ctx.installments, ctx.plans, ctx.raw("purchases"))
+    return risk.late_rate_by_merchant(ctx.installments, ctx.plans, ctx.raw("purchases"), ctx.merchants)
 
 
 LATE_RATE_BY_MERCHANT_SQL = with_(OWNED) + """
 SELECT merchant_id, count(*) AS settled, count(*) FILTER (WHERE installment_status = 'late') AS late,
        CAST(count(*) FILTER (WHERE installment_status = 'late') AS DOUBLE) / count(*) AS late_rate
-FROM owned WHERE merchant_id IS NOT NULL AND installment_status IN ('completed', 'late') GROUP BY 1"""
+FROM owned WHERE merchant_id IS NOT NULL AND installment_status IN ('completed', 'late')
+  AND merchant_id IN (SELECT merchant_id FROM merchants) GROUP BY 1"""
 
 
 def late_rate_by_duration(spark: SparkSession, root: str) -> DataFrame:

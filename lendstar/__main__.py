@@ -10,8 +10,12 @@ Examples::
     python -m lendstar catch-up --ops ... --dw ... --as-of "2026-07-01 01:00:00"
     python -m lendstar report monthly_trend --root s3://lake/raw --out s3://lake/reports/monthly_trend
 
+    python -m lendstar refresh --raw s3://lake/raw --ops ... --dw ...   # admit, clean, rebuild in one run
+
 A namespace is given as ``database@location``.  Cluster settings (executors,
-``spark.checkpoint.dir``) come from ``spark-submit``.
+``spark.checkpoint.dir``, the catalog) come from ``spark-submit``.  Separate
+runs find each other's tables only through a persistent catalog (a Hive
+metastore or equivalent); with Spark's in-memory catalog use ``refresh``.
 """
 
 from __future__ import annotations
@@ -50,6 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--ops", required=True)
     p = sub.add_parser("clean", help="replace the admitted tables with cleaned versions")
     p.add_argument("--ops", required=True)
+    p = sub.add_parser("refresh", help="admit, clean and rebuild in one run")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--ops", required=True)
+    p.add_argument("--dw", required=True)
     p = sub.add_parser("rebuild", help="rebuild the star schema from the cleaned tables")
     p.add_argument("--ops", required=True)
     p.add_argument("--dw", required=True)
@@ -75,6 +83,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs.ingest_operational_tables(read_operational(spark, args.raw), _store(spark, args.ops))
     elif args.command == "clean":
         jobs.clean_operational_tables(_store(spark, args.ops)).show(truncate=False)
+    elif args.command == "refresh":
+        ops = _store(spark, args.ops)
+        jobs.ingest_operational_tables(read_operational(spark, args.raw), ops)
+        jobs.clean_operational_tables(ops)
+        jobs.build_warehouse(ops, _store(spark, args.dw))
     elif args.command == "rebuild":
         jobs.build_warehouse(_store(spark, args.ops), _store(spark, args.dw))
     elif args.command in ("hourly", "catch-up"):

@@ -1,15 +1,16 @@
-"""Connected components of customers linked by shared attributes.
+"""Connected components of large graphs, and groups of linked customer accounts.
 
 Customers are linked when they share a link key (a phone number, or a
-case-insensitive name within a city).  Instead of pairing every two members
-of a key -- quadratic in a popular key -- each customer is joined to its keys
-(a bipartite graph) and labels propagate: a key takes the smallest label of
-its members, a customer the smallest label of its keys.  Every step is a
-grouped ``min`` that combines map-side, so a key shared by a third of all
-customers costs one partial row per task.  Labels reach a fixed point after
-as many rounds as the longest chain of links; the rounds' state is
-checkpointed to the shared checkpoint folder so lineage stays short and a lost
-executor does not restart the search.
+case-insensitive name within a city).  Pairing every two members of a key
+would be quadratic in a popular key, so each member is linked to the smallest
+member of the key only, which connects the same customers.
+
+Components come from alternating star steps: every node hands its larger
+neighbours, then its smaller ones, to the smallest neighbour it knows.  Each
+pair of steps about halves the distance to a component's smallest member, so
+a chain of thousands of links settles in a handful of rounds.  Each step is a
+grouped ``min`` (combined before the shuffle) and a join on the node, which
+adaptive execution splits for nodes with very many links.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from lendstar.sources.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def link_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, link_key) for every attribute value that can link two customers."""
@@ -33,34 +32,54 @@ def link_keys(customers: DataFrame) -> DataFrame:
     return phone.unionByName(name).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label (smallest member id) of every node in a node-key bipartite graph.
+def star_links(members: DataFrame, node: str, key: str) -> DataFrame:
+    """Links (a, b) from each member of a key to the key's smallest member."""
+    hubs = members.groupBy(key).agg(F.min(node).alias("b"))
+    return (members.join(hubs, key).where(F.col(node) != F.col("b"))
+            .select(F.col(node).alias("a"), "b").distinct())
+
+
+def _hand_over(links: DataFrame, larger: bool) -> DataFrame:
+    """One star step: each node's larger (or smaller) neighbours get the node's smallest neighbour."""
+    if larger:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        both = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    hubs = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("hub"))
+    joined = both.join(hubs, "a")
+    if larger:
+        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("hub").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("hub").alias("b")).unionByName(
+            hubs.select("a", F.col("hub").alias("b")))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node with a link; the component is its smallest member.
 
-    ``edges`` has columns (customer_id, link_key).  Keys with a single member
-    are dropped first: they cannot link anyone.
+    ``links`` has columns (a, b), in either order and with repeats; NULLs and
+    links of a node to itself are ignored.  The state of each round is
+    checkpointed to the shared folder, so a lost executor does not restart
+    the search and plans stay short.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = edges.groupBy("link_key").agg(F.count(F.lit(1)).alias("_n"))
-    edges = edges.join(members.where(F.col("_n") > 1).select("link_key"), "link_key", "left_semi")
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "customer_id").groupBy("link_key").agg(F.min("label").alias("label"))
-        new = (edges.join(key_label, "link_key").groupBy("customer_id").agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
-        changed = new.alias("n").join(labels.alias("o"), "customer_id").where(
-            F.col("n.label") != F.col("o.label"))
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    ensure_checkpoint_dir(links.sparkSession)
+    links = (links.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint(eager=True))
+    before = None
+    while True:
+        links = _hand_over(_hand_over(links, larger=True), larger=False).checkpoint(eager=True)
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                        F.sum(F.xxhash64("b", "a") % 1_000_003)).first()
+        if now == before:
+            break
+        before = now
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
 
 
 def linked_customer_groups(customers: DataFrame) -> DataFrame:
     """Customers in a group of two or more linked accounts, with group id and size."""
-    labels = connected_components(link_keys(customers))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .where(F.col("group_size") >= 2)
-            .select("customer_id", F.col("label").alias("group_id"), "group_size"))
+    labels = components(star_links(link_keys(customers), "customer_id", "link_key"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")

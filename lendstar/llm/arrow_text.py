@@ -24,9 +24,10 @@ _SEQUENCE = np.uint64(0xD6E8FEB86659FD93)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_BYTE_VALUE = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
-_BYTE_VALUE[IS_SPACE] = 0
+_EXACT = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT[IS_SPACE] = 0
+_FOLDED = _EXACT.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = _EXACT[ord("a"):ord("z") + 1]
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -101,13 +102,13 @@ def word_starts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, texts.offsets)
 
 
-def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and for each text the index of its first word (plus the total)."""
     starts, firsts = word_starts(texts)
     if not len(starts):
         return np.empty(0, np.uint64), firsts
     # A word's hash is a polynomial in its bytes; dividing by the power at its start makes it independent of place.
-    terms = _BYTE_VALUE[texts.data] * _power_table(_MULTIPLIER, len(texts.data))
+    terms = (_FOLDED if fold_case else _EXACT)[texts.data] * _power_table(_MULTIPLIER, len(texts.data))
     sums = np.add.reduceat(terms, starts)
     return mix(sums * _power_table(_INVERSE, len(texts.data))[starts]), firsts
 

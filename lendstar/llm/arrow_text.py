@@ -102,6 +102,16 @@ def word_starts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, texts.offsets)
 
 
+def word_ends(texts: Texts) -> np.ndarray:
+    """Byte positions just behind each word, in the order of ``word_starts``."""
+    solid = ~IS_SPACE[texts.data]
+    stops = solid.copy()
+    stops[:-1] &= ~solid[1:]
+    tails = texts.offsets[1:][np.diff(texts.offsets) > 0] - 1
+    stops[tails] = solid[tails]
+    return np.flatnonzero(stops) + 1
+
+
 def word_hashes(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and for each text the index of its first word (plus the total)."""
     starts, firsts = word_starts(texts)

@@ -16,16 +16,14 @@ included.  NULL texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendstar.llm.arrow_text import mix
-from lendstar.llm.staging import staged
 
 MOST_CHUNKS = 64
 LEVELS = 3
@@ -121,81 +119,29 @@ def likeness(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray])
     return np.where(same, 1.0, np.where(common, 2.0 * matched / np.maximum(sizes, 1), 0.0))
 
 
-SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
-
-
-def _compared(ids: list, texts: list[str]) -> pa.RecordBatch:
-    """One row for every id; texts holds their texts and, last, the text that follows them."""
-    edited = [text[:len(text) - len(text) // 2] + after[:len(text) // 2] for text, after in zip(texts, texts[1:])]
-    raw = [text.encode() for text in edited]
-    own, changed = signatures([text.encode() for text in texts]), signatures(raw)
-    this, following = (own[0][:-1], own[1][:-1]), (own[0][1:], own[1][1:])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array([len(text) for text in texts[:-1]], pa.int64()),
-         pa.array([sha256(text).hexdigest() for text in raw], pa.string()), pa.array(as_text(*this), pa.string()),
-         pa.array(as_text(*changed), pa.string()), pa.array(likeness(this, changed)),
-         pa.array(likeness(this, following))],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def _within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares each text with the next one of its partition, and passes on the first and the last text."""
-    part = TaskContext.get().partitionId()
-    held: tuple[list, list[str]] | None = None
-
-    def edge(kind: str, doc_id, text: str) -> pa.RecordBatch:
-        values = [None] * 7 + [part, kind, text]
-        values[0] = doc_id
-        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, fields)], schema=fields)
-
-    fields = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                        ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-                        ("near_edited", pa.float64()), ("near_next", pa.float64()),
-                        ("part", pa.int64()), ("edge", pa.string()), ("edge_text", pa.string())])
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-        if held is None:
-            yield edge("first", ids[0], texts[0])
-        else:
-            ids, texts = held[0] + ids, held[1] + texts
-        held = ids[-1:], texts[-1:]
-        if len(ids) > 1:
-            rows = _compared(ids[:-1], texts)
-            blank = [pa.nulls(rows.num_rows, f.type) for f in list(fields)[7:]]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *blank], schema=fields)
-    if held is not None:
-        yield edge("last", held[0][0], held[1][0])
-
-
-def _pairwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text, after in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            yield _compared([doc_id], [text, after])
-
-
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """The fingerprint of every document (doc_id, text), and of its text after a large edit.
-
-    The edited text has its last half (rounded down, in code points) replaced
-    by as much of the start of the next document, by ascending doc_id and then
-    text; the first document follows the last.  ``near_edited`` and
-    ``near_next`` are the likeness to the edited text and to the next document.
-    Rows are sorted across tasks once.  The few texts at the edges of tasks
-    meet in a second step.
+def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Fingerprints the string column ``text`` and each of ``others``, and compares the others with it.
+
+    For every row, the string columns give way to ``fingerprint``,
+    ``<other>_fingerprint`` and ``near_<other>`` (the likeness to ``text``,
+    from 0 to 1); all other columns stay.
     """
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    rows = staged(ordered.mapInArrow(_within_partition, SCHEMA + ", part long, edge string, edge_text string"),
-                  "fingerprints")
-    parts = sorted(r.part for r in rows.where("edge = 'first'").select("part").collect())  # one number per task
-    inner = rows.where("edge IS NULL").drop("part", "edge", "edge_text")
-    if not parts:
-        return inner
-    order = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part long, next_part long")
-    last = rows.where("edge = 'last'").select("part", "doc_id", F.col("edge_text").alias("text"))
-    first = rows.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("edge_text").alias("after"))
-    edges = last.join(order, "part").join(first, "next_part").select("doc_id", "text", "after")
-    return inner.unionByName(edges.mapInArrow(_pairwise, SCHEMA))
+    names = [text, *others]
+    kept = [c for c in rows.columns if c not in names]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Texts that occur more than once in a batch, also in different columns, are fingerprinted once.
+            every = pa.chunked_array([batch.column(n).fill_null("") for n in names]).combine_chunks().dictionary_encode()
+            levels, symbols = signatures([t.encode() for t in every.dictionary.to_pylist()])
+            printed = pa.array(as_text(levels, symbols), pa.string())
+            places = [every.indices[i * batch.num_rows:(i + 1) * batch.num_rows] for i in range(len(names))]
+            found = [(levels[p.to_numpy()], symbols[p.to_numpy()]) for p in places]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), *(printed.take(p) for p in places),
+                 *(pa.array(likeness(found[0], other)) for other in found[1:])], [f.name for f in schema])
+
+    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("fingerprint", T.StringType()),
+                           *(T.StructField(f"{o}_fingerprint", T.StringType()) for o in others),
+                           *(T.StructField(f"near_{o}", T.DoubleType()) for o in others)])
+    return rows.select(*kept, *[F.col(n).cast("string").alias(n) for n in names]).mapInArrow(compare, schema)

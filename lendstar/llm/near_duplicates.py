@@ -198,3 +198,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (sketched.join(labels, ["set_hi", "set_lo"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of every group, all columns kept.
+
+    Rows that repeat both doc_id and text are kept once; rows without a doc_id
+    or without words all stay.
+    """
+    found = near_duplicates(docs)
+    dropped = staged(found.where("NOT kept").select("doc_id").distinct(), "duplicates")
+    repeated = staged(found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("doc_id"), "repeated-ids")
+    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -119,11 +119,11 @@ def _logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float
 
 
 def fit(rows: pa.Table) -> QualityModel:
-    """Trains on (text, label) rows.  Without both classes, every text gets their share."""
+    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as good."""
     good = rows.column("label").to_numpy().astype(np.float64)
     fitted = np.arange(len(good)) % 4 != 3  # the others set the curve
     if not 0 < good[fitted].sum() < fitted.sum():
-        share = float(good.mean()) if len(good) else 0.0
+        share = round(float(good.mean())) if len(good) else 1
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 1.0, 10.0 * (2 * share - 1))
     found, begins = sparse(rows.column("text"))
     text = np.repeat(np.arange(len(good)), np.diff(begins))

@@ -93,7 +93,7 @@ def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def fit(rows: pa.Table) -> ToxicityModel:
-    """Trains on (text, label) rows.  Without both classes, every text gets their share."""
+    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as clean."""
     truth = rows.column("label").to_numpy().astype(np.float64)
     share = float(truth.mean()) if len(truth) else 0.0
     if share in (0.0, 1.0):

@@ -30,9 +30,15 @@ def strip(c) -> Column:
 
 
 def capitalize(c) -> Column:
-    """First character upper-cased, all others lower-cased ('new CAIRO' -> 'New cairo')."""
+    """First character upper-cased, all others lower-cased ('new CAIRO' -> 'New cairo').
+
+    A letter whose capital is two letters (a sharp s) stays as it is, so
+    capitalizing twice equals capitalizing once.
+    """
     c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
+    first = F.substring(c, 1, 1)
+    return F.concat(F.when(F.length(F.upper(first)) > 1, first).otherwise(F.upper(first)),
+                    F.lower(F.substr(c, F.lit(2))))
 
 
 def normalize_label(c, missing: str = "Unknown") -> Column:

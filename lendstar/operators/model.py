@@ -16,8 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendstar.operators.risk import plan_owners
-
 NUMERIC = ("duration_months", "interest_rate", "monthly_payment_amount", "order_amount", "credit_limit",
            "exposure", "installment_no")
 CATEGORICAL = ("category",)
@@ -25,15 +23,18 @@ CATEGORICAL = ("category",)
 
 def installment_features(installments: DataFrame, plans: DataFrame, purchases: DataFrame,
                          customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """One row per installment that reaches an order: status plus model features."""
-    owners = plan_owners(plans, purchases)
-    terms = plans.select("plan_id", "duration_months", "interest_rate")
-    orders = purchases.select("order_id", F.col("total_amount").alias("order_amount"), "order_date")
-    rows = (installments.join(owners, "plan_id", "inner")
-            .join(terms, "plan_id", "left")
-            .join(orders, "order_id", "left")
+    """One row per installment: status plus model features.
+
+    An installment without a plan or order keeps its row; the model fills the
+    features it lacks.  Plans meet their orders first, so installments are
+    shuffled by plan once, and a plan with very many installments can be split.
+    """
+    orders = purchases.select("order_id", "customer_id", "merchant_id", F.col("total_amount").alias("order_amount"),
+                              "order_date")
+    terms = plans.select("plan_id", "order_id", "duration_months", "interest_rate").join(orders, "order_id", "left")
+    rows = (installments.join(terms, "plan_id", "left")
             .join(customers.select("customer_id", "credit_limit"), "customer_id", "left")
-            .join(F.broadcast(merchants.select("merchant_id", "category")), "merchant_id", "left"))
+            .join(merchants.select("merchant_id", "category"), "merchant_id", "left"))
     months = F.round(F.datediff("due_date", "order_date") / F.lit(30.0))
     return rows.select(
         "installment_id", "installment_status", "customer_id", "merchant_id", "due_date",

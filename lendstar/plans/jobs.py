@@ -122,7 +122,7 @@ def build_warehouse(ops: Store, dw: Store, calendar_start: str = warehouse.CALEN
     Dimensions, calendar and fact are staged and checked first (fact keys
     unique; every non-NULL customer, merchant and date key present in its
     dimension).  Only then is the namespace dropped and recreated, dimensions
-    published before the fact.  The fact is partitioned by order month.
+    published before the fact; if that fails, the previous tables come back.  The fact is partitioned by order month.
     """
     spark = ops.spark
     customers = warehouse.dim_customers(ops.table("customers"))
@@ -137,8 +137,7 @@ def build_warehouse(ops: Store, dw: Store, calendar_start: str = warehouse.CALEN
                            dw.read_staged(s_date))
     if problems:
         raise LoadCheckFailed("; ".join(problems))
-    dw.recreate()
-    dw.publish(s_cust, s_merch, s_date, s_fact)
+    dw.publish_only(s_cust, s_merch, s_date, s_fact)
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)
 
 
@@ -157,16 +156,15 @@ def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hou
     dw.publish(dw.stage("dim_customers", new_customers), dw.stage("dim_merchants", new_merchants))
 
     orders = ops.table("purchases")
-    existing = dw.table(FACT)
     if lookback is not None:
         cutoff = tf.ts_literal(as_of) - tf.interval(lookback)
         orders = orders.where(F.col("order_date") >= cutoff)
-        # An order's fact row sits in its order month, so only months from the cutoff on can hold it.
-        existing = existing.where(F.col("order_month") >= F.trunc(F.to_date(cutoff), "month"))
     # Plans are narrowed to the window's orders before the lowest plan per order is chosen.
     plans = ops.table("payment_plans").join(orders.select("order_id"), "order_id", "left_semi")
     candidates = warehouse.fact_orders(orders, plans)
-    fresh = candidates.join(existing.select("order_id"), "order_id", "left_anti")
+    # An order keeps its first fact row even if its date was corrected since, so ids of every month count.
+    existing = dw.table(FACT).select("order_id").join(candidates.select("order_id"), "order_id", "left_semi")
+    fresh = candidates.join(existing, "order_id", "left_anti")
     staged = dw.stage("_fact_batch", _fact_layout(fresh), FACT_PARTITION)
     dw.append(FACT, dw.read_staged(staged))
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)

@@ -94,8 +94,44 @@ class Store:
         # The declared schema also reads a staged table that came out empty (no data files).
         return self.spark.read.schema(staged.ddl).format("parquet").load(staged.path)
 
+    def current(self, name: str) -> Staged | None:
+        """A handle on the data that a catalog table points at now; None without such a table."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        path = next(r.data_type for r in rows if r.col_name == "Location")
+        columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
+        return Staged(name, path, _ddl(self.table(name)), tuple(c.name for c in columns if c.isPartition))
+
     def publish(self, *staged: Staged) -> None:
-        """Points each catalog table at its staged folder, in the order given."""
+        """Points each catalog table at its staged folder, in the order given.
+
+        If one fails, all of them point at their previous folders again.
+        """
+        self._publish_or_restore(staged, [s.name for s in staged])
+
+    def publish_only(self, *staged: Staged) -> None:
+        """Drops the namespace and creates it with these tables; a failure brings all previous tables back."""
+        names = [t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary] if (
+            self.spark.catalog.databaseExists(self.database)) else []
+        self._publish_or_restore(staged, [*names, *(s.name for s in staged)], recreate=True)
+
+    def _publish_or_restore(self, staged: tuple[Staged, ...], names: list[str], recreate: bool = False) -> None:
+        before = {name: self.current(name) for name in names}
+        try:
+            if recreate:
+                self.recreate()
+            self._point(*staged)
+        except Exception:
+            self.ensure()
+            for name, old in before.items():
+                if old is None:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                else:
+                    self._point(old)
+            raise
+
+    def _point(self, *staged: Staged) -> None:
         for s in staged:
             table = self.qualified(s.name)
             if self.exists(s.name) and not s.partition_by:

@@ -131,7 +131,7 @@ def test_late_model_beats_chance_on_held_out_rows(spark, mid_root):
     scored = analytics.late_payment_risk_model(spark, mid_root)
     probs = scored.agg(F.min("late_probability"), F.max("late_probability"), F.count(F.lit(1))).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
-    assert probs[2] == model.open_installments(features).count()
+    assert probs[2] == ctx.installments.where("installment_status = 'active'").count()
     features.unpersist()
 
 
@@ -155,3 +155,13 @@ def test_linked_groups_match_sql_on_linked_rows(spark, tmp_path):
         .write.parquet(os.path.join(root, "customers.parquet"))
     assert_same(analytics.linked_customer_groups(spark, root), root, analytics.LINKED_CUSTOMER_GROUPS_SQL)
     assert analytics.linked_customer_groups(spark, root).count() == 9
+
+
+def test_a_long_chain_of_links_is_one_group(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 905), (905, 901), (7, 7)], "a long, b long")
+    found = {r.node: r.component for r in graph.components(links).collect()}
+    assert found == {**{i: 0 for i in range(301)}, 900: 900, 901: 900, 905: 900}
+
+
+def test_no_links_no_components(spark):
+    assert graph.components(spark.createDataFrame([(1, 1), (None, 2)], "a long, b long")).count() == 0

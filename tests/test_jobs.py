@@ -134,3 +134,40 @@ def test_end_to_end_months_add_up_to_the_fact(spark, small_root):
     dated = fact.where(F.col("order_time").isNotNull())
     assert sum(r.orders for r in months) == dated.count()
     assert sum(r.gmv for r in months if r.gmv is not None) == dated.agg(F.sum("total_amount")).first()[0]
+
+
+def test_an_order_whose_date_was_corrected_stays_one_fact_row(spark):
+    """Made-up order, first dated in January and corrected to the hour of the next load."""
+    ops, dw = _stores(spark, "redated-test")
+    t = T(2024, 1, 15, 9)
+    ops.ensure()
+    ops.replace("customers", spark.createDataFrame([(1, "A", "Giza", "1", D("1.00"), t)], schemas.CUSTOMERS))
+    ops.replace("merchants", spark.createDataFrame([(1, "Shop", "Retail", D("3.50"))], schemas.MERCHANTS))
+    ops.replace("payment_plans", spark.createDataFrame([(100, 10, 3, D("5.00"), t)], schemas.PAYMENT_PLANS))
+    ops.replace("purchases", spark.createDataFrame([(10, 1, 1, D("5.00"), t, t)], schemas.PURCHASES))
+    before = jobs.build_warehouse(ops, dw).collect()
+    ops.replace("purchases", spark.createDataFrame([(10, 1, 1, D("5.00"), T(2024, 6, 1, 11, 30), t)], schemas.PURCHASES))
+    for _ in range(2):
+        assert jobs.incremental_load(ops, dw, "2024-06-01 12:00:00").collect() == before
+
+
+def test_a_failed_publish_leaves_all_previous_tables(spark, monkeypatch):
+    ops, _ = _stores(spark, "undo-test")
+    ops.ensure()
+    for name in ("a", "b"):
+        ops.replace(name, spark.createDataFrame([(1,)], "v int"))
+    staged = [ops.stage(name, spark.createDataFrame([(2,)], "v int")) for name in ("a", "b", "c")]
+    point = Store._point
+
+    def broken(self, *tables):
+        for table in tables:
+            if table.name == "c":
+                raise OSError("no space")
+            point(self, table)
+
+    monkeypatch.setattr(Store, "_point", broken)
+    for publish in (ops.publish, ops.publish_only):
+        with pytest.raises(OSError):
+            publish(*staged)
+        assert [ops.table(name).first().v for name in ("a", "b")] == [1, 1]
+        assert not ops.exists("c")

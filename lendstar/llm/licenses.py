@@ -74,8 +74,9 @@ RULES = [
     ("CC0-1.0", ["cc0-notice"]),
 ]
 
-# A sentence ends at a line break of its own paragraph, or at a mark followed by white space and a capital or digit.
-_SENTENCE_END = r"\n\s*\n|(?<=[.:;!?])\s+(?=[\p{Lu}\d\"(])|(?<=[.:;!?])\n|\n(?=\p{Lu})"
+# A sentence ends with its paragraph, at a mark followed by white space and a capital or digit, and before a line that
+# starts with a capitalised word.  Lines in capitals only go on, as in wrapped disclaimers.
+_SENTENCE_END = r"\n\s*\n|(?<=[.:;!?])\s+(?=[\p{Lu}\d\"(])|(?<=[.:;!?])\n|\n(?=\p{Lu}\p{Ll})"
 
 
 def known_sentences(docs: DataFrame) -> DataFrame:

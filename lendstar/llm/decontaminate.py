@@ -9,8 +9,9 @@ give or take 6; a window at the threshold, in 20 or fewer on average.  A candida
 Jaccard similarity of its five-word shingles (each weighted by how often it
 occurs) and the window's is 0.75 or more.
 
-A window in which fewer than three quarters of the shingles occur anywhere in
-the benchmark cannot reach that similarity; such windows get no fingerprint.
+A window and an item of one length have equally many shingles, so at this
+similarity they share six of seven.  Windows with fewer shingles from items of
+their length get no fingerprint.
 
 An item of fewer than five words is one shingle, as is a document of fewer
 than five words, so it is found only where it is the whole document.  Empty
@@ -85,6 +86,11 @@ class BenchmarkIndex:
         # postings[block][value]: the items whose fingerprint has that value in that block
         self.postings = [[np.flatnonzero(block == value) for value in range(16)]
                          for block in _blocks(self.fingerprints).T]
+        # The lengths of the items that hold known[i]: lengths[length_of[first_length[i]:first_length[i + 1]]]
+        holders = np.repeat(np.searchsorted(self.lengths, self.words), [len(s) for s in self.shingles])
+        places = np.searchsorted(self.known, np.concatenate([*self.shingles, np.empty(0, np.uint64)]))
+        places, self.length_of = np.divmod(np.unique(places * max(1, len(self.lengths)) + holders), max(1, len(self.lengths)))
+        self.first_length = np.searchsorted(places, np.arange(len(self.known) + 1))
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[self.known & np.uint64(0xFFFFF)] = True
 
@@ -106,14 +112,19 @@ class BenchmarkIndex:
     def matches(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
         """For each item found in a document's words: the best similarity and the first word of its window."""
         shingles = _shingles(words)
-        seen = np.concatenate([[0], np.cumsum(self._is_known(shingles))])
+        at = np.flatnonzero(self._is_known(shingles))
+        place = np.searchsorted(self.known, shingles[at])
+        first, several = self.first_length[place], np.diff(self.first_length)[place]
+        at = np.repeat(at, several)
+        length_of = self.length_of[np.arange(len(at)) + np.repeat(first - np.cumsum(several) + several, several)]
+        spans = np.maximum(1, self.lengths - SHINGLE_WORDS + 1)
+        enough = 7 * np.bincount(length_of, minlength=len(spans)) >= 6 * spans
         signs, found = None, {}
-        for length in self.lengths.tolist():
-            if length > len(words):
-                break
-            span = max(1, length - SHINGLE_WORDS + 1)
+        for k in np.flatnonzero(enough & (self.lengths <= len(words))).tolist():
+            length, span = int(self.lengths[k]), int(spans[k])
+            seen = np.concatenate([[0], np.cumsum(np.bincount(at[length_of == k], minlength=len(shingles)))])
             inside = seen[span:] - seen[:-span]
-            for start in np.flatnonzero(inside >= LEAST_SIMILARITY * span).tolist():
+            for start in np.flatnonzero(7 * inside >= 6 * span).tolist():
                 if signs is None:
                     signs = np.concatenate([np.zeros((1, _BITS), np.int32), np.cumsum(_signs(words), axis=0)])
                 stop = min(start + length, len(words))

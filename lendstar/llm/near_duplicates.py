@@ -12,10 +12,10 @@ Two documents are linked when the Jaccard similarity of their sets is at least
 2. Documents with equal sets form a class, and one document stands for it.
 3. Classes whose sketches agree on a whole band are candidates.  Each is first
    compared with two leaders of its band's bucket, not with every member.
-4. Members of one bucket that are still in different groups are compared by
-   their sketches inside the tasks, block by block; only pairs close to the
-   threshold go on.
-5. Every candidate link is confirmed on the full shingle sets.
+   These links are confirmed on the full shingle sets.
+4. Documents that buckets connect, but confirmed links do not, meet inside
+   tasks, block by block: sketches pick the pairs close to the threshold, the
+   full sets decide, and only links that join two groups leave the task.
 
 At a similarity of exactly 0.75 a pair misses all bands with a probability of
 five in a million, and less above it.
@@ -47,7 +47,7 @@ _ROUNDS = np.random.default_rng(7).integers(0, 1 << 63, 2 * COORDINATES, dtype=n
 # Of 128 coordinates, a pair at the threshold agrees on 96 on average, with a standard deviation of
 # at most 5; fewer than 66 is six deviations below.
 LEAST_EQUAL = 66
-BLOCK_MEMBERS = 2048
+BLOCK_MEMBERS, BLOCK_CHARS = 1024, 8 << 20
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -114,52 +114,57 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return staged(joined.mapInArrow(_linked_batches, pairs.select("a", "b").schema), "confirmed-links")
 
 
-def _close_pairs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Pairs of one left and one right member in different groups whose sketches are close to the threshold."""
-    band = key[1].as_py()
-    found_a, found_b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    ids, groups = (table.column(c).to_numpy() for c in ("doc_id", "component"))
-    left = table.column("is_left").to_numpy()
-    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-    coordinates = bands.view(np.uint16)
-    right = np.flatnonzero(~left)
-    for i in np.flatnonzero(left):
-        near = right[(groups[right] != groups[i]) & (ids[right] != ids[i])]
-        # A pair sharing several bands is reported by the first of them only.
-        near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
-        near = near[(coordinates[near] == coordinates[i]).sum(axis=1) >= LEAST_EQUAL]
-        found_a.append(np.maximum(ids[near], ids[i]))
-        found_b.append(np.minimum(ids[near], ids[i]))
-    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
-
-
-def _remaining_pairs(members: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Candidate pairs between documents that share a bucket but not yet a group.
-
-    In a bucket the members of its most common group need no comparison among
-    themselves, so the others (left) meet everyone (right).  Both sides are cut
-    into blocks, so no task ever holds a whole large bucket.
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between left and right members that join two groups which nothing joined before."""
+    ids, groups = table.column("doc_id").to_numpy(), table.column("component").to_numpy().copy()
+    is_left = table.column("is_left").to_numpy()
+    sets = list(shingle_sets(table.column("text")))
+    coordinates = sketches(sets)
+    right, found = np.flatnonzero(~is_left), []
+    for i in np.flatnonzero(is_left).tolist():
+        near = right[groups[right] != groups[i]]
+        equal = (coordinates[near] == coordinates[i]).sum(axis=1)
+        near = near[np.argsort(-equal, kind="stable")][:np.count_nonzero(equal >= LEAST_EQUAL)]
+        for j in near.tolist():
+            small, large = sorted((len(sets[i]), len(sets[j])))
+            if groups[i] == groups[j] or not small or 100 * small < 75 * large:
+                continue
+            place = np.searchsorted(sets[i], sets[j])
+            both = np.count_nonzero(sets[i][np.minimum(place, len(sets[i]) - 1)] == sets[j])
+            if 100 * both >= 75 * (small + large - both):
+                found.append((ids[i], ids[j]))
+                groups[groups == groups[j]] = groups[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _remaining_links(docs: DataFrame, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between documents that candidate pairs connect but ``groups`` (node, component) do not.
+
+    Among the documents that candidates connect, the members of the most common
+    group need no comparison with each other, so the others (left) meet
+    everyone (right).  Both sides are cut into blocks of bounded size, one pair
+    of blocks to a task.
     """
-    labelled = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    sizes = labelled.groupBy("band", "value", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_ = sizes.groupBy("band", "value").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("members"),
-        F.max(F.struct("n", "component"))["component"].alias("main")).where("groups > 1")
-    open_ = staged(open_, "open-buckets")
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    rows = (labelled.join(open_, ["band", "value"])
-            .withColumn("blocks", blocks)
-            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    connected = components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    labelled = staged(connected.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")), "candidate-clusters")
+    sizes = labelled.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+    open_ = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("groups"),
+                                         F.max(F.struct("n", "component"))["component"].alias("main")).where("groups > 1")
+    members = staged(labelled.join(open_, "cluster").select("cluster", "doc_id", "component", "main"), "open-clusters")
+    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    blocks = staged(texts.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks")), "blocks")
+    rows = texts.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    right = rows.select("band", "value", "doc_id", "component", F.explode(every).alias("block_left"),
+    right = rows.select("cluster", "doc_id", "component", "text", F.explode(every).alias("block_left"),
                         F.col("own").alias("block_right"), F.lit(False).alias("is_left"))
     left = rows.where(F.col("component") != F.col("main")).select(
-        "band", "value", "doc_id", "component", F.col("own").alias("block_left"),
+        "cluster", "doc_id", "component", "text", F.col("own").alias("block_left"),
         F.explode(every).alias("block_right"), F.lit(True).alias("is_left"))
-    rows = right.unionByName(left).join(marks.select("doc_id", "bands"), "doc_id")
-    return (rows.groupBy("value", "band", "block_left", "block_right")
-            .applyInArrow(_close_pairs, "a long, b long").distinct())
+    return staged(right.unionByName(left).groupBy("cluster", "block_left", "block_right")
+                  .applyInArrow(_joining_links, "a long, b long"), "joining-links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -182,15 +187,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     exploded = marks.select("doc_id", F.posexplode("bands").alias("band", "value"))
     buckets = exploded.groupBy("band", "value").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    members = staged(exploded.join(buckets, ["band", "value"]), "buckets")
-    leaders = staged(members.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+    leaders = staged(exploded.join(buckets, ["band", "value"])
+                     .select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
                      .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .distinct(), "leader-pairs")
     links = confirmed(docs, leaders).unionByName(same_id)
     groups = staged(components(links), "groups")
-    remaining = staged(_remaining_pairs(members, groups, marks), "remaining-pairs")
-    if not remaining.isEmpty():
-        groups = staged(components(links.unionByName(confirmed(docs, remaining))), "groups")
+    joining = _remaining_links(docs, leaders, groups)
+    if not joining.isEmpty():
+        groups = staged(components(links.unionByName(joining)), "groups")
 
     labels = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "set_hi", "set_lo", F.coalesce("component", "class_id").alias("component_id"))

@@ -153,7 +153,9 @@ def _remaining_links(docs: DataFrame, candidates: DataFrame, groups: DataFrame)
     open_ = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("groups"),
                                          F.max(F.struct("n", "component"))["component"].alias("main")).where("groups > 1")
     members = staged(labelled.join(open_, "cluster").select("cluster", "doc_id", "component", "main"), "open-clusters")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # The ids alone may be few enough to send to every task; texts outside open clusters are then never shuffled.
+    texts = staged(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
+                   .join(members, "doc_id"), "open-texts")
     blocks = staged(texts.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks")), "blocks")
     rows = texts.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

@@ -5,6 +5,8 @@ zero bits, so an edit changes only the chunks it touches.  Each chunk becomes
 a symbol of two characters.  k (the block size is 2**k bytes on average) is
 the smallest for which a text has at most 64 chunks; the signatures for k + 1
 and k + 2 are kept too, so that texts of different lengths can be compared.
+A text that repeats one passage has the same few cuts again and again, so one
+more zero bit may leave next to none; there every second cut is kept instead.
 
 A fingerprint reads ``k:signature:signature:signature``.  Two fingerprints are
 compared at the smallest block size that both have: 1 minus the edit distance
@@ -26,6 +28,8 @@ from pyspark.sql import types as T
 from lendstar.llm.arrow_text import mix
 
 MOST_CHUNKS = 64
+# One more zero bit halves 64 cuts; it leaves fewer than 8 only if the same cuts recur.
+FEWEST_CUTS = 8
 LEVELS = 3
 WINDOW = 8
 BLOCK_CHARS = 1 << 20
@@ -60,6 +64,20 @@ def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
+def _cuts(zeros: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """The smallest level of a text, and the last position of every chunk at this and the next levels."""
+    if len(zeros) <= MOST_CHUNKS:
+        return 0, [np.flatnonzero(zeros >= k) for k in range(LEVELS)]
+    counts = np.cumsum(np.bincount(zeros, minlength=33)[::-1])[::-1]
+    level = int(np.argmax(counts < MOST_CHUNKS))
+    if counts[level] >= FEWEST_CUTS:
+        return level, [np.flatnonzero(zeros >= level + k) for k in range(LEVELS)]
+    cuts = np.flatnonzero(zeros >= level - 1)[1::2]
+    while len(cuts) >= MOST_CHUNKS:
+        level, cuts = level + 1, cuts[1::2]
+    return level, [cuts[(1 << k) - 1::1 << k] for k in range(LEVELS)]
+
+
 def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every text its smallest level k, and its symbols at levels k to k + 2 (-1 after the last)."""
     levels = np.zeros(len(texts), np.int64)
@@ -74,12 +92,9 @@ def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         for text in group:
             stop = begin + len(text)
             if text:
-                counts = np.cumsum(np.bincount(zeros[begin:stop], minlength=33)[::-1])[::-1]
-                level = int(np.argmax(counts < MOST_CHUNKS)) if len(text) > MOST_CHUNKS else 0
-                levels[row] = level
-                cuts = begin + 1 + np.flatnonzero(zeros[begin:stop] >= level)
-                for k in range(LEVELS):
-                    ends = cuts[zeros[cuts - 1] >= level + k]
+                levels[row], cuts = _cuts(zeros[begin:stop])
+                for k, ends in enumerate(cuts):
+                    ends = begin + 1 + ends
                     if not len(ends) or ends[-1] < stop:
                         ends = np.append(ends, stop)
                     sums = np.diff(total[np.concatenate([[begin], ends])])

@@ -138,16 +138,23 @@ def test_licenses_by_sentence_sequences(spark):
 
 
 def test_fingerprints_follow_edits(spark):
-    text, other = " ".join(prose(8, 900)), " ".join(prose(9, 900))
-    half = text[:len(text) // 2] + other[:len(text) // 2]
+    def half_edited(seed):
+        text, other = " ".join(prose(seed, 900)), " ".join(prose(seed + 1, 900))
+        return text, text[:len(text) // 2] + other[:len(text) // 2]
+
+    (text, half), other = half_edited(8), " ".join(prose(9, 900))
     rows = [(1, text, text), (2, text, half), (3, text, other), (4, "", None), (5, None, text), (6, "ab", "ab"),
-            (7, text * 50, text * 50 + "x")]
+            (7, text * 50, text * 50 + "x"), (8, "x" * 5000, "x" * 5000 + "y")]
+    rows += [(100 + seed, *half_edited(seed)) for seed in range(1000, 1080, 2)]
     got = {r.id: r for r in fingerprints.compare_texts(
         spark.createDataFrame(rows, "id long, text string, other string"), "text", ["other"]).collect()}
     assert [got[i].near_other for i in (1, 4, 6)] == [1.0, 1.0, 1.0]
-    assert 0.3 < got[2].near_other < 0.75 and got[3].near_other < 0.15 and got[7].near_other > 0.9
+    assert got[3].near_other < 0.15 and got[7].near_other > 0.9
     assert got[1].fingerprint == got[2].fingerprint == got[5].other_fingerprint
-    assert got[5].near_other == 0.0
+    assert got[5].near_other == 0.0 and got[8].near_other > 0.9
+    halves = [r.near_other for i, r in got.items() if i > 1000]
+    assert len(halves) == 40 and 0.45 < sum(halves) / 40 < 0.55
+    assert min(halves) > 0.15  # nearer than unrelated texts, even where few chunks make the measure coarse
 
 
 def test_token_records_round_trip(spark, odd_docs):

@@ -279,7 +279,6 @@ def customer_rfm_segments(fact: DataFrame, as_of) -> DataFrame:
     base = per.select("customer_id",
                       tf.whole_days_between(tf.ts_literal(as_of), "last_order").alias("recency_days"),
                       "frequency", "monetary")
-    n = base.select(F.count(F.lit(1))).scalar()
     key = "decimal(38,2)"
     # Sort keys run from worst to best: more days since the last order is worse.
     keyed = base.select(
@@ -291,8 +290,8 @@ def customer_rfm_segments(fact: DataFrame, as_of) -> DataFrame:
     keyed = keyed.select("customer_id", "recency_days", "frequency", "monetary", "_m.measure", "_m.key")
     ranked = sequence.assign_ids(keyed, [F.asc("measure"), F.asc("key"), F.asc("customer_id")], name="_seq")
     # Three rows, one per measure.
-    first = F.broadcast(ranked.groupBy("measure").agg(F.min("_seq").alias("_first")))
-    score = (F.floor((F.col("_seq") - F.col("_first")) * 5 / n) + 1).cast("int")
+    first = F.broadcast(ranked.groupBy("measure").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    score = (F.floor((F.col("_seq") - F.col("_first")) * 5 / F.col("_n")) + 1).cast("int")
     scored = ranked.join(first, "measure").withColumn("_score", score)
     return scored.groupBy("customer_id").agg(
         F.first("recency_days").alias("recency_days"),
@@ -307,11 +306,11 @@ CANDIDATES = ("category", "merchant_name", "duration_months", "city")
 def decomposition_high_value_split(star: DataFrame, candidates=CANDIDATES) -> DataFrame:
     """For each candidate dimension, its best value by interest and that value's share.
 
-    One grouping-sets aggregate computes every candidate's groups in a single
-    pass over the star.
+    One grouping-sets aggregate computes every candidate's groups and the total
+    in a single pass over the star.
     """
     gid = F.grouping_id(*candidates)
-    sets = [[c] for c in candidates]
+    sets = [*[[c] for c in candidates], []]
     agg = star.groupingSets(sets, *candidates).agg(interest_total(), gid.alias("_gid"))
     width = len(candidates)
     dim = F.lit(None).cast("string")
@@ -324,12 +323,13 @@ def decomposition_high_value_split(star: DataFrame, candidates=CANDIDATES) -> Da
                         F.col("interest_revenue").alias("top_revenue"))
     w = Window.partitionBy("dimension").orderBy(F.desc_nulls_last("top_revenue"), F.asc_nulls_last("top_value"))
     best = groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    total = star.agg(money.interest_sum()).scalar()
+    # One row per candidate and one, without a dimension, for the total: the windows below span a handful of rows.
+    total = F.max(F.when(F.col("dimension").isNull(), F.col("top_revenue"))).over(Window.partitionBy())
+    best = best.withColumn("_total", total).where(F.col("dimension").isNotNull())
     order = F.when(F.col("dimension") == candidates[0], 0)
     for i, c in enumerate(candidates[1:], start=1):
         order = order.when(F.col("dimension") == c, i)
-    # One row per candidate: the window below spans a handful of rows.
     pick = F.row_number().over(Window.orderBy(F.desc_nulls_last("top_revenue"), order)) == 1
     return best.select("dimension", "top_value", "top_revenue",
-                       money.ratio("top_revenue", total).alias("share"),
+                       money.ratio("top_revenue", "_total").alias("share"),
                        pick.alias("chosen"))

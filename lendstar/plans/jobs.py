@@ -30,6 +30,8 @@ from lendstar.sources.workspace import new_workspace, run_id
 QUARANTINE = "quarantine"
 FACT = "fact_orders"
 FACT_PARTITION = ("order_month",)
+# What the star is built from; the largest tables (installments, repayments) have no part in it.
+WAREHOUSE_SOURCES = ("customers", "merchants", "purchases", "payment_plans")
 
 
 class LoadCheckFailed(RuntimeError):
@@ -37,16 +39,16 @@ class LoadCheckFailed(RuntimeError):
 
 
 def ingest_operational_tables(raw: dict[str, DataFrame], ops: Store) -> DataFrame:
-    """Admits the seven raw tables into ``ops`` and quarantines rejected rows with reasons.
+    """Admits the given raw tables into ``ops`` and quarantines rejected rows with reasons.
 
-    Tables are checked parents first.  Each accepted table is staged and read
+    A table's parents must be given with it.  Tables are checked parents first.  Each accepted table is staged and read
     back before its children are checked, which fixes what "accepted" means
-    for the children and keeps every plan shallow.  All seven tables and the
+    for the children and keeps every plan shallow.  All tables and the
     quarantine are staged before any of them is published.
     """
     ops.ensure()
     staged, accepted, rejects = [], {}, []
-    for name in schemas.LOAD_ORDER:
+    for name in [name for name in schemas.LOAD_ORDER if name in raw]:
         table_schema = schemas.OPERATIONAL[name]
         checked = (ingest.check_table(raw[name], name, accepted)
                    .withColumn("_accepted", F.size("_reasons") == 0))
@@ -66,36 +68,35 @@ def ingest_operational_tables(raw: dict[str, DataFrame], ops: Store) -> DataFram
     return ops.table(QUARANTINE)
 
 
-def clean_operational_tables(ops: Store) -> DataFrame:
+def clean_operational_tables(ops: Store, names=schemas.LOAD_ORDER) -> DataFrame:
     """Replaces the accepted tables in ``ops`` with cleaned versions, keeping ids.
 
-    All seven cleaned tables are staged before any is published.  Returns one
-    row per table with the rows read and written.
+    All cleaned tables (``names``, in load order) are staged before any is
+    published.  Returns one row per table with the rows read and written.
     """
-    current = {name: ops.table(name) for name in schemas.LOAD_ORDER}
+    current = {name: ops.table(name) for name in names}
     staged = {}
-    for name in ("customers", "merchants", "products", "purchases", "payment_plans", "installments"):
+    for name in names:
         if name == "customers":
             df = cleaning.clean_customers(current[name])
         elif name == "purchases":
             df = cleaning.clean_orders(current["purchases"], current["customers"])
         elif name == "installments":
             df = cleaning.clean_installments(current[name])
+        elif name == "repayments_log":
+            df = cleaning.clean_repayments(current[name], ops.read_staged(staged["installments"]))
         else:
             df = current[name]
         staged[name] = ops.stage(name, df)
-    cleaned_installments = ops.read_staged(staged["installments"])
-    staged["repayments_log"] = ops.stage(
-        "repayments_log", cleaning.clean_repayments(current["repayments_log"], cleaned_installments))
-    # All fourteen row counts in one job.
+    # All row counts, before and after, in one job.
     counts = reduce(DataFrame.unionByName, [
         current[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("w")).unionByName(
             ops.read_staged(staged[name]).select(F.lit(name).alias("table_name"), F.lit(1).alias("w")))
-        for name in schemas.LOAD_ORDER])
+        for name in names])
     totals = {r.table_name: (r.rows_read, r.rows_written) for r in counts.groupBy("table_name").agg(
         F.count_if(F.col("w") == 0).alias("rows_read"), F.count_if(F.col("w") == 1).alias("rows_written")).collect()}
-    ops.publish(*[staged[name] for name in schemas.LOAD_ORDER])
-    rows = [(name, *totals.get(name, (0, 0))) for name in schemas.LOAD_ORDER]
+    ops.publish(*[staged[name] for name in names])
+    rows = [(name, *totals.get(name, (0, 0))) for name in names]
     return ops.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -170,15 +171,16 @@ def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hou
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)
 
 
-def prepare_operational(spark: SparkSession, root: str, ops: Store, visible_at=None) -> DataFrame:
-    """Admits and cleans the raw tables under ``root`` (rows loaded by ``visible_at`` only)."""
-    raw = tables.read_operational(spark, root)
+def prepare_operational(spark: SparkSession, root: str, ops: Store, visible_at=None,
+                        names=WAREHOUSE_SOURCES) -> DataFrame:
+    """Admits and cleans the raw tables ``names`` under ``root`` (rows loaded by ``visible_at`` only)."""
+    raw = {name: tables.read_table(spark, root, name) for name in names}
     if visible_at is not None:
         cutoff = tf.ts_literal(visible_at)
         raw = {name: (df.where(F.col("loaded_at") <= cutoff) if "loaded_at" in df.columns else df)
                for name, df in raw.items()}
     quarantine = ingest_operational_tables(raw, ops)
-    clean_operational_tables(ops)
+    clean_operational_tables(ops, names)
     return quarantine
 
 

@@ -74,7 +74,7 @@ def _rows(df):
 
 def test_cleaning_reload_is_idempotent_and_removes_defects(spark, small_root):
     ops, _ = _stores(spark, "clean-test")
-    jobs.prepare_operational(spark, small_root, ops)
+    jobs.prepare_operational(spark, small_root, ops, names=schemas.LOAD_ORDER)
     first = {n: _rows(ops.table(n)) for n in schemas.LOAD_ORDER}
     counts = jobs.clean_operational_tables(ops)
     second = {n: _rows(ops.table(n)) for n in schemas.LOAD_ORDER}

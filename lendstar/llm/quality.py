@@ -118,8 +118,11 @@ def _logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float
     return float(max(curve[0], 1e-3)), float(curve[1])
 
 
-def fit(rows: pa.Table) -> QualityModel:
-    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as good."""
+def fit(rows: pa.Table, shift: float = 0.0) -> QualityModel:
+    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as good.
+
+    ``shift`` is added to the log odds, for rows whose class shares differ from those of the documents to score.
+    """
     good = rows.column("label").to_numpy().astype(np.float64)
     fitted = np.arange(len(good)) % 4 != 3  # the others set the curve
     if not 0 < good[fitted].sum() < fitted.sum():
@@ -140,13 +143,14 @@ def fit(rows: pa.Table) -> QualityModel:
     weights = _dual_coordinate_descent([values[i] for i in train], [places[i] for i in train], signs, costs, BUCKETS)
     model = QualityModel(ratios, weights, 1.0, 0.0)
     margins = np.array([weights[p] @ v for p, v in zip(places, values)])
-    model.slope, model.intercept = _logistic_curve(margins[~fitted], good[~fitted])
+    model.slope, intercept = _logistic_curve(margins[~fitted], good[~fitted])
+    model.intercept = intercept + shift
     return model
 
 
 def fit_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model from a bounded sample of the documents that ``labels`` (doc_id, quality) marks."""
-    return fit(training_rows(docs, labels, "quality", TRAINING_PER_CLASS, TRAINING_CHARS))
+    return fit(*training_rows(docs, labels, "quality", TRAINING_PER_CLASS, TRAINING_CHARS))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

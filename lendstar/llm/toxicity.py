@@ -92,8 +92,11 @@ def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         yield doc + first, pairs % BUCKETS, counts / np.bincount(doc, counts, len(block))[doc]
 
 
-def fit(rows: pa.Table) -> ToxicityModel:
-    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as clean."""
+def fit(rows: pa.Table, shift: float = 0.0) -> ToxicityModel:
+    """Trains on (text, label) rows.  With rows of one class only, every text is given that class; without rows, it counts as clean.
+
+    ``shift`` is added to the log odds, for rows whose class shares differ from those of the documents to score.
+    """
     truth = rows.column("label").to_numpy().astype(np.float64)
     share = float(truth.mean()) if len(truth) else 0.0
     if share in (0.0, 1.0):
@@ -108,7 +111,7 @@ def fit(rows: pa.Table) -> ToxicityModel:
     used = np.abs(toxic_with / toxic - (texts_with - toxic_with) / clean) >= LEAST_DIFFERENCE * error
     n = int(used.sum())
     if not n:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))) + shift)
     doc, gram, part = (np.concatenate(c) for c in zip(*(
         (d[used[g]], g[used[g]], p[used[g]]) for d, g, p in _bags(rows.column("text")))))
     gram, part = (np.cumsum(used) - 1)[gram], part * SCALE
@@ -132,12 +135,12 @@ def fit(rows: pa.Table) -> ToxicityModel:
             values -= 0.02 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = SCALE * (vectors @ (softmax[:, 1] - softmax[:, 0]))
-    return ToxicityModel(weights, float(bias[1] - bias[0]))
+    return ToxicityModel(weights, float(bias[1] - bias[0]) + shift)
 
 
 def fit_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a bounded sample of the documents that ``labels`` (doc_id, toxic) marks."""
-    return fit(training_rows(docs, labels, "toxic", TRAINING_PER_CLASS, TRAINING_CHARS))
+    return fit(*training_rows(docs, labels, "toxic", TRAINING_PER_CLASS, TRAINING_CHARS))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -202,6 +202,15 @@ def test_classifiers_on_held_out_documents(spark, module, label, least):
     assert (rows.predicted == rows.truth).mean() > least
 
 
+@pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality, "quality")])
+def test_scores_keep_the_class_shares_of_a_thinned_sample(spark, monkeypatch, module, label):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias(label))
+    monkeypatch.setattr(module, "TRAINING_PER_CLASS", 400)
+    score = module.fit_on(docs, labels).scores(pa.array(["the same words"]))[0]
+    assert score == pytest.approx(0.1, abs=0.03)
+
+
 @pytest.mark.parametrize("module", [toxicity, quality])
 def test_classifiers_without_usable_labels(module):
     texts = pa.array(["some words", "", None], pa.string())

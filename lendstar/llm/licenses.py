@@ -5,7 +5,8 @@ only) and looked up among known licence sentences, which gives a sequence of
 sentence identifiers.  A rule names the identifiers of one licence text in
 their order; it matches where they follow one another with no other known
 sentence in between, so unrelated prose inside a licence does no harm.
-Where several rules start at one sentence, the longest counts.
+Where several rules start at one sentence, the longest counts, and a match
+within a longer one (the notice that a licence text ends with) is left out.
 
 Empty and NULL texts match nothing.  Rows that share a doc_id count as one
 document whose texts follow one another in text order.
@@ -16,6 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+
+def _free_software(thing: str, terms: str, version: str) -> str:
+    """The first sentence of the notices that the Free Software Foundation's licences ask for."""
+    return (f"this {thing} is free software you can redistribute it and or modify it under the terms of the gnu {terms} as "
+            f"published by the free software foundation either version {version} of the license or at your option any later version")
+
+
 # Known sentences by identifier, as they read after normalisation.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
@@ -34,11 +43,28 @@ SENTENCES = {
              "warranties of merchantability fitness for a particular purpose and noninfringement",
     "gpl2-notice": "this work is licensed under the gnu general public license version 2",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-                "public license as published by the free software foundation either version 3 of the license or at your "
-                "option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the "
                 "implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": _free_software("program", "general public license", "3"),
+    "gpl2-free": _free_software("program", "general public license", "2"),
+    "gpl2-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+                 "public license version 2 as published by the free software foundation",
+    "agpl-free": _free_software("program", "affero general public license", "3"),
+    "lgpl2-free": _free_software("library", "lesser general public license", "2 1"),
+    "lgpl3-free": _free_software("library", "lesser general public license", "3"),
+    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl-copy": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
+    "apache-text": "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 "
+                   "through 9 of this document",
+    "apache-notice-terms": "licensed under the apache license version 2 0 the license you may not use this file except in "
+                           "compliance with the license",
+    "gpl2-text": "gnu general public license version 2 june 1991",
+    "gpl3-text": "this license refers to version 3 of the gnu general public license",
+    "agpl-text": "this license refers to version 3 of the gnu affero general public license",
+    "lgpl2-text": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-text": "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of "
+                  "the gnu general public license supplemented by the additional permissions listed below",
+    "mpl-text": "mozilla public license version 2 0",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that "
                  "the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the "
@@ -55,14 +81,53 @@ SENTENCES = {
     "cc0-notice": "this work is dedicated to the public domain under cc0 1 0",
 }
 
+# Other wordings of these sentences in common use.
+WORDINGS = [
+    ("apache-notice", "licensed under the apache license version 2 0 the license"),
+    ("apache-copy", "you may obtain a copy of the license at"),
+    ("apache-copy", "you may obtain a copy of the license at https www apache org licenses license 2 0"),
+    ("gpl-hope", SENTENCES["gpl-hope"].replace("program", "library")),
+    ("lgpl2-free", _free_software("program", "lesser general public license", "2 1")),
+    ("lgpl3-free", _free_software("program", "lesser general public license", "3")),
+    ("mpl-copy", SENTENCES["mpl-copy"].replace("http", "https")),
+    ("bsd-names", SENTENCES["bsd-names"].replace("copyright holder", "university")),
+]
+
 # Sentence identifiers of each licence text, in order.
 RULES = [
+    ("Apache-2.0", ["apache-text", "apache-notice-terms", "apache-copy", "apache-warranty"]),
+    ("Apache-2.0", ["apache-text"]),
     ("Apache-2.0", ["apache-notice", "apache-terms", "apache-copy", "apache-warranty"]),
+    ("Apache-2.0", ["apache-notice-terms", "apache-copy", "apache-warranty"]),
+    ("Apache-2.0", ["apache-notice-terms"]),
     ("Apache-2.0", ["apache-notice"]),
     ("MIT", ["mit-grant", "mit-keep", "as-is"]),
     ("MIT", ["mit-notice"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-hope"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-3.0", ["gpl3-text", "gpl-free", "gpl-hope"]),
+    ("GPL-3.0", ["gpl3-text"]),
+    ("GPL-2.0-or-later", ["gpl2-free", "gpl-hope"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-2.0", ["gpl2-text", "gpl2-free", "gpl-hope"]),
+    ("GPL-2.0", ["gpl2-text"]),
+    ("GPL-2.0", ["gpl2-only", "gpl-hope"]),
+    ("GPL-2.0", ["gpl2-only"]),
+    ("AGPL-3.0-or-later", ["agpl-free", "gpl-hope"]),
+    ("AGPL-3.0-or-later", ["agpl-free"]),
+    ("AGPL-3.0", ["agpl-text", "agpl-free", "gpl-hope"]),
+    ("AGPL-3.0", ["agpl-text"]),
+    ("LGPL-2.1-or-later", ["lgpl2-free", "gpl-hope"]),
+    ("LGPL-2.1-or-later", ["lgpl2-free"]),
+    ("LGPL-2.1", ["lgpl2-text", "lgpl2-free", "gpl-hope"]),
+    ("LGPL-2.1", ["lgpl2-text"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free", "gpl-hope"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free"]),
+    ("LGPL-3.0", ["lgpl3-text"]),
+    ("MPL-2.0", ["mpl-text", "mpl-notice", "mpl-copy"]),
+    ("MPL-2.0", ["mpl-text"]),
+    ("MPL-2.0", ["mpl-notice", "mpl-copy"]),
+    ("MPL-2.0", ["mpl-notice"]),
     ("GPL-2.0", ["gpl2-notice"]),
     ("GPL-3.0", ["gpl3-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -74,23 +139,35 @@ RULES = [
     ("CC0-1.0", ["cc0-notice"]),
 ]
 
-# A sentence ends with its paragraph, at a mark followed by white space and a capital or digit, and before a line that
-# starts with a capitalised word.  Lines in capitals only go on, as in wrapped disclaimers.
-_SENTENCE_END = r"\n\s*\n|(?<=[.:;!?])\s+(?=[\p{Lu}\d\"(])|(?<=[.:;!?])\n|\n(?=\p{Lu}\p{Ll})"
+# A sentence ends with its paragraph, and at a mark followed by white space and a capital or digit.  Lines may start with
+# the marks of a comment.
+_SENTENCE_END = r"\n[\s#*/;%-]*\n|(?<=[.:;!?])\s+(?=[\p{Lu}\d\"(])|(?<=[.!?])\n"
+# It may also end with a line before a capitalised word, or after a colon or semicolon.  Where lines are wrapped it goes on
+# there, so a sentence is looked up whole and in these pieces, which count where the whole is unknown.
+_PIECE_END = r"(?<=[:;])\n|\n[\s#*/;%-]*(?=\p{Lu}\p{Ll})"
 
 
 def known_sentences(docs: DataFrame) -> DataFrame:
     """(doc_id, position, sentence_id) of every known licence sentence in ``docs`` (doc_id, text)."""
-    table = docs.sparkSession.createDataFrame(list(SENTENCES.items()), "sentence_id string, words string")
-    sentences = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("part"),
-                            F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "sentence"))
-    shortest, longest = min(map(len, SENTENCES.values())), max(map(len, SENTENCES.values()))
+    table = docs.sparkSession.createDataFrame([*SENTENCES.items(), *WORDINGS], "sentence_id string, words string")
+    lengths = [len(words) for words in [*SENTENCES.values(), *(words for _, words in WORDINGS)]]
+    shortest, longest = min(lengths), max(lengths)
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("part"),
+                        F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "whole")).where(F.length("whole") >= shortest)
+    pieces = whole.withColumn("pieces", F.split("whole", _PIECE_END))
+    sentences = pieces.select("doc_id", "part", "place", F.posexplode(
+        F.when(F.size("pieces") > 1, F.concat(F.array("whole"), "pieces")).otherwise(F.col("pieces"))).alias("piece", "sentence"))
     # Normalising only drops or keeps characters one by one, so a sentence shorter than the shortest known one is out.
     words = F.trim(F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{N}]+", " "))
-    return (sentences.where(F.length("sentence") >= shortest)
-            .select("doc_id", F.struct("part", "place").alias("position"), words.alias("words"))
-            .where(F.length("words").between(shortest, longest))
-            .join(F.broadcast(table), "words").select("doc_id", "position", "sentence_id"))
+    known = (sentences.where(F.length("sentence") >= shortest)
+             .select("doc_id", "part", "place", "piece", words.alias("words"))
+             .where(F.length("words").between(shortest, longest))
+             .join(F.broadcast(table), "words"))
+    return (known.groupBy("doc_id", "part", "place")
+            .agg(F.min("piece").alias("first"), F.collect_list(F.struct("piece", "sentence_id")).alias("pieces"))
+            .select("doc_id", "part", "place", F.explode(
+                F.filter("pieces", lambda p: (F.col("first") > 0) | (p["piece"] == 0))).alias("known"))
+            .select("doc_id", F.struct("part", "place", "known.piece").alias("position"), "known.sentence_id"))
 
 
 def license_matches(docs: DataFrame) -> DataFrame:
@@ -111,6 +188,14 @@ def license_matches(docs: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("ids") - 1)
     found = F.filter(F.transform(starts, lambda i: F.struct(i.alias("first"), longest_at(i).alias("rule"))),
                      lambda m: m["rule"].isNotNull())
-    return sequences.select("doc_id", F.explode(found).alias("m")).select(
+    reach = max(len(ids) for _, ids in RULES) - 1  # matches that start further back end before
+
+    def is_outermost(match, i):
+        before = F.slice("found", F.greatest(i - reach + 1, F.lit(1)), F.least(i, F.lit(reach)))
+        end = match["first"] + F.size(match["rule"]["ids"])
+        return ~F.exists(before, lambda m: m["first"] + F.size(m["rule"]["ids"]) >= end)
+
+    matches = sequences.select("doc_id", found.alias("found")).select("doc_id", F.filter("found", is_outermost).alias("found"))
+    return matches.select("doc_id", F.explode("found").alias("m")).select(
         "doc_id", F.col("m.rule.license").alias("license"),
         F.size("m.rule.ids").cast("long").alias("sentences"), F.col("m.first").cast("long").alias("first_sentence"))

@@ -10,7 +10,9 @@
    go whose tag, role, class or id marks them as menus, headers, footers,
    sidebars, notices, adverts, forms, reader comments or code.  Where a page
    marks its article, only that is kept, and paragraphs, headings and lists in
-   it stay even if they recur.
+   it stay even if they recur.  No class or id removes the article or what
+   holds it, and within it only whole class names count: "category-social"
+   tells what an article is about.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by a line break.  A NULL or empty page has an
@@ -57,6 +59,11 @@ _DROPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor",
                   "login", "popup", "modal", "overlay", "sidebar", "aside", "menu", "nav", "navbar", "navigation",
                   "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "footer", "masthead", "topbar", "comment",
                   "comments", "disqus", "respond", "replies", "related", "recommended", "share", "sharing", "social", "widget"}
+# The ids of headings and sections name their topics, except these.
+_TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
+_COMMENT_IDS = {"comments", "respond", "disqus_thread"}
+# Names that start so describe the content of an element, not its purpose.
+_DESCRIBES = ("has-", "with-", "no-", "without-", "category-", "tag-")
 
 
 class Page:
@@ -115,9 +122,10 @@ class Page:
     def judge(self, template: frozenset[int] | set[int] = frozenset()) -> tuple[list[bool], list[bool], list[int]]:
         """For every element: is it removed, is it within the article; and the hashes of subtrees outside prose."""
         removed, article, hashes = [False], [False], []
-        for tag, attributes, parent, begin, end in self.elements[1:]:
+        holders = self._article_holders()
+        for i, (tag, attributes, parent, begin, end) in enumerate(self.elements[1:], 1):
             inside = article[parent]
-            gone = removed[parent] or self._is_marked(tag, attributes, inside)
+            gone = removed[parent] or self._is_marked(tag, attributes, inside, i in holders)
             here = inside or tag in ("article", "main")
             if not gone and tag not in ("html", "body") and not here or (inside and tag not in _PROSE and not gone):
                 hashes.append(xxhash.xxh3_64_intdigest(self.html[begin:end]) - (1 << 63))
@@ -126,8 +134,21 @@ class Page:
             article.append(here and not gone)
         return removed, article, hashes
 
+    def _article_holders(self) -> set[int]:
+        """All article and main elements, and the elements around the outermost of them."""
+        within, holders = [False], set()
+        for i, (tag, _, parent, _, _) in enumerate(self.elements[1:], 1):
+            marks = tag in ("article", "main")
+            within.append(within[parent] or marks)
+            if marks:
+                holders.add(i)
+                while not within[parent] and parent not in holders:
+                    holders.add(parent)
+                    parent = max(self.elements[parent][2], 0)
+        return holders
+
     @staticmethod
-    def _is_marked(tag: str, attributes: str, inside: bool) -> bool:
+    def _is_marked(tag: str, attributes: str, inside: bool, holds_article: bool) -> bool:
         if tag in _DROPPED_TAGS or (tag == "header" and not inside):
             return True
         if not attributes or tag in ("html", "body"):
@@ -135,9 +156,19 @@ class Page:
         values = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
         if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""):
             return True
-        names = set(_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}"))
-        return (values.get("role") in _DROPPED_ROLES or not _DROPPED_WORDS.isdisjoint(names)
-                or (not inside and "header" in names))
+        if values.get("role") in _DROPPED_ROLES:
+            return True
+        if holds_article:
+            return False
+        names, own_id = values.get("class", "").split(), values.get("id", "")
+        if tag not in _TITLED:
+            names.append(own_id)
+        elif tag == "section" and own_id in _COMMENT_IDS:
+            return True
+        if inside:
+            return not _DROPPED_WORDS.isdisjoint(names)
+        words = set(_WORD.findall(" ".join(name for name in names if not name.startswith(_DESCRIBES))))
+        return not _DROPPED_WORDS.isdisjoint(words) or "header" in words
 
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         removed, article, _ = self.judge(template)

@@ -184,6 +184,16 @@ def test_main_text_of_broken_and_marked_up_pages():
     assert main_text.Page("").text() == "" and main_text.Page("plain &lt;3 text").text() == "plain <3 text"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post category-social"><h2 id="social-costs">Costs</h2><section id="menu-planning">Plans</section></article>',
+     "Costs\nPlans"),
+    ('<div class="page sidebar-left"><main class="has-sidebar"><p>Story</p><div class="share">x</div></main></div>', "Story"),
+    ('<main><p>Story</p><div id="comments"><article class="comment">nice</article></div></main>', "Story"),
+    ('<div class="has-sidebar"><h2 id="social">Costs</h2><p>Story</p><div class="left-sidebar">x</div></div>', "Costs\nStory")])
+def test_names_of_topics_remove_nothing(html, text):
+    assert main_text.Page(html).text() == text
+
+
 def test_recurring_subtrees_are_site_template(spark):
     pages = [(i, f"http://Site.example/{i}?a=1", f"<body><div>Read more offers</div><div>Story {i} of the day</div></body>")
              for i in range(8)]

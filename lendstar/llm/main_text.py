@@ -4,8 +4,10 @@
    prose is hashed, and Spark counts for every host on how many pages with
    different prose a subtree occurs.
 2. A subtree on at least ``LEAST_PAGES`` such pages and ``LEAST_SHARE`` of the
-   host's pages belongs to the site's template and is removed.  Copies of one
-   article under several addresses count once, so they do not remove it.
+   host's pages belongs to the site's template and is removed; a paragraph,
+   heading or list must be on ``LEAST_PROSE_SHARE`` of them.  Copies and near
+   copies of one article under several addresses count once, so they do not
+   remove it.
 3. A host with few pages shows no repetition.  There, as everywhere, elements
    go whose tag, role, class or id marks them as menus, headers, footers,
    sidebars, notices, adverts, forms, reader comments or code.  Where a page
@@ -31,10 +33,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendstar.llm.near_duplicates import near_duplicates
 from lendstar.llm.staging import staged
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.02
+LEAST_PROSE_SHARE = 0.5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -120,7 +124,10 @@ class Page:
                 break
 
     def judge(self, template: frozenset[int] | set[int] = frozenset()) -> tuple[list[bool], list[bool], list[int]]:
-        """For every element: is it removed, is it within the article; and the hashes of subtrees outside prose."""
+        """For every element: is it removed, is it within the article; and the hashes of subtrees outside prose.
+
+        The hashes of paragraphs, headings, lists and the like are odd, all others even.
+        """
         removed, article, hashes = [False], [False], []
         holders = self._article_holders()
         for i, (tag, attributes, parent, begin, end) in enumerate(self.elements[1:], 1):
@@ -128,7 +135,8 @@ class Page:
             gone = removed[parent] or self._is_marked(tag, attributes, inside, i in holders)
             here = inside or tag in ("article", "main")
             if not gone and tag not in ("html", "body") and not here or (inside and tag not in _PROSE and not gone):
-                hashes.append(xxhash.xxh3_64_intdigest(self.html[begin:end]) - (1 << 63))
+                digest = xxhash.xxh3_64_intdigest(self.html[begin:end]) - (1 << 63)
+                hashes.append(digest & ~1 | (tag in _PROSE))
                 gone = hashes[-1] in template
             removed.append(gone)
             article.append(here and not gone)
@@ -184,14 +192,16 @@ class Page:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prose, subtrees = [], []
+        prose, subtrees, exposed = [], [], []
         for html in batch.column(1).to_pylist():
             page = Page(html or "")
-            prose.append(xxhash.xxh3_64_intdigest(page.text()) - (1 << 63))
-            subtrees.append(sorted(set(page.judge()[2])))
+            text, found = page.text(), set(page.judge()[2])
+            prose.append(xxhash.xxh3_64_intdigest(text) - (1 << 63))
+            subtrees.append(sorted(found))
+            exposed.append(text if page.text(found) != text else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(prose, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
-            ["host", "prose", "subtrees"])
+            [batch.column(0), pa.array(prose, pa.int64()), pa.array(subtrees, pa.list_(pa.int64())), pa.array(exposed, pa.string())],
+            ["host", "prose", "subtrees", "exposed"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,14 +218,33 @@ def host_of(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
+def _stories(found: DataFrame) -> DataFrame | None:
+    """(prose, story): one story for all near copies, among the pages that could lose text to a template."""
+    texts = staged(found.where("exposed IS NOT NULL").select(F.col("prose").alias("doc_id"), F.col("exposed").alias("text"))
+                   .dropDuplicates(["doc_id"]), "exposed-texts")
+    if texts.isEmpty():
+        return None
+    return staged(near_duplicates(texts).where("NOT kept").select(
+        F.col("doc_id").alias("prose"), F.col("component_id").alias("story")), "stories")
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, template): the hashes of the subtrees that recur across many pages of each host."""
     found = staged(pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
-                   .mapInArrow(_subtrees, "host string, prose long, subtrees array<long>"), "page-subtrees")
-    sizes = found.groupBy("host", "prose").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("pages"))
-    seen = (found.select("host", "prose", F.explode("subtrees").alias("subtree")).distinct()
+                   .mapInArrow(_subtrees, "host string, prose long, subtrees array<long>, exposed string"), "page-subtrees")
+    stories = _stories(found)
+
+    def by_story(rows: DataFrame) -> DataFrame:
+        rows = rows.distinct()
+        if stories is None:
+            return rows
+        return rows.join(stories, "prose", "left").withColumn("prose", F.coalesce("story", "prose")).drop("story").distinct()
+
+    sizes = by_story(found.select("host", "prose")).groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    seen = (by_story(found.select("host", "prose", F.explode("subtrees").alias("subtree")))
             .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES))
-    return staged(seen.join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    share = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, LEAST_PROSE_SHARE).otherwise(LEAST_SHARE)
+    return staged(seen.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
                   .groupBy("host").agg(F.collect_list("subtree").alias("template")), "site-templates")
 
 

@@ -203,6 +203,18 @@ def test_recurring_subtrees_are_site_template(spark):
     assert got == {**{i: f"Story {i} of the day" for i in range(8)}, **{20 + i: "The same story" for i in range(8)}, 40: ""}
 
 
+def test_near_copies_and_quotes_keep_their_paragraphs(spark):
+    story, quote = (" ".join(prose(seed, 80)) for seed in (30, 31))
+    near = [(i, "http://near.example/", f"<p>{story}</p><p>Printed on day {i}</p>") for i in range(8)]
+    quoting = [(20 + i, "http://quote.example/", f"<p>{' '.join(prose(60 + i, 90))}</p>" + f"<p>{quote}</p>" * (i < 6))
+               for i in range(20)]
+    pages = [(i, url + str(i), f"<body><p>All rights reserved</p>{html}</body>") for i, url, html in near + quoting]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(story in got[i] for i in range(8)) and all(quote in got[20 + i] for i in range(6))
+    assert not any("All rights reserved" in got[20 + i] for i in range(20))
+
+
 @pytest.mark.parametrize("module, label, least", [(toxicity, "toxic", 0.95), (quality, "quality", 0.97)])
 def test_classifiers_on_held_out_documents(spark, module, label, least):
     root = os.path.join(data_dir(), "sf0.1")

@@ -13,11 +13,10 @@ A window and an item of one length have equally many shingles, so at this
 similarity they share six of seven.  Windows with fewer shingles from items of
 their length get no fingerprint.
 
-An item of fewer than five words is one shingle, as is a document of fewer
-than five words, so it is found only where it is the whole document.  Empty
-items and empty or NULL texts match nothing.  A benchmark of any size is
-worked through in blocks of ``BLOCK_ITEMS`` items, each a pass over the
-documents.
+An item of fewer than five words is one shingle, as is each window of its
+length, so it is found wherever it occurs unchanged.  Empty items and empty or
+NULL texts match nothing.  A benchmark of any size is worked through in blocks
+of ``BLOCK_ITEMS`` items, each a pass over the documents.
 """
 
 from __future__ import annotations
@@ -91,6 +90,13 @@ class BenchmarkIndex:
         places = np.searchsorted(self.known, np.concatenate([*self.shingles, np.empty(0, np.uint64)]))
         places, self.length_of = np.divmod(np.unique(places * max(1, len(self.lengths)) + holders), max(1, len(self.lengths)))
         self.first_length = np.searchsorted(places, np.arange(len(self.known) + 1))
+        # For every length below a shingle's: the hashes of such items in order, and the items of each.
+        self.short: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
+        for length in self.lengths[self.lengths < SHINGLE_WORDS].tolist():
+            items_of = np.flatnonzero(self.words == length)
+            hashes = np.array([self.shingles[i][0] for i in items_of], np.uint64)
+            keys = np.unique(hashes)
+            self.short[length] = keys, [items_of[hashes == key] for key in keys]
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[self.known & np.uint64(0xFFFFF)] = True
 
@@ -136,6 +142,21 @@ class BenchmarkIndex:
                             found[item] = (similarity, start)
         return found
 
+    def _short_matches(self, words: np.ndarray, firsts: np.ndarray) -> dict[int, dict[int, tuple[float, int]]]:
+        """For each row of a block: where the items shorter than a shingle first occur in it."""
+        found: dict[int, dict[int, tuple[float, int]]] = {}
+        for length, (keys, items) in self.short.items():
+            windows = sequence_hashes(words, length)
+            at = np.flatnonzero(np.isin(windows, keys))
+            row = np.searchsorted(firsts, at, side="right") - 1
+            inside = at + length <= firsts[row + 1]
+            at, row = at[inside], row[inside]
+            key = np.searchsorted(keys, windows[at])
+            for i in np.unique(row * len(keys) + key, return_index=True)[1].tolist():
+                for item in items[key[i]].tolist():
+                    found.setdefault(int(row[i]), {})[item] = (1.0, int(at[i] - firsts[row[i]]))
+        return found
+
     def search(self, column: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int]]]]:
         """(row, matches) for every text of a column that holds an item."""
         if not self.ids:
@@ -148,12 +169,13 @@ class BenchmarkIndex:
         known = self._is_known(sequence_hashes(words, SHINGLE_WORDS))
         hits = np.concatenate([[0], np.cumsum(known)])
         last = len(known)
+        short = self._short_matches(words, firsts)
         for row, (lo, hi) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist())):
-            short = 0 < hi - lo < SHINGLE_WORDS
-            if short or (hi > lo and hits[min(hi, last)] > hits[min(lo, last)]):
-                found = self.matches(words[lo:hi])
-                if found:
-                    yield first + row, found
+            found = short.get(row, {})
+            if hi > lo and hits[min(hi, last)] > hits[min(lo, last)]:
+                found = self.matches(words[lo:hi]) | found
+            if found:
+                yield first + row, found
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:

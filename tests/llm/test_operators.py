@@ -97,14 +97,16 @@ def test_decontamination_finds_whole_and_changed_items(spark):
     changed[0] = changed[-1] = "other"
     docs = [(1, " ".join(prose(1, 400)) + " " + items[3][1].upper() + "\n" + " ".join(prose(2, 300))),
             (2, " ".join(prose(3, 40)) + " " + " ".join(changed) + " end"), (3, " ".join(prose(4, 900))), (4, None), (5, ""),
-            (6, "One Two"), (7, "one two three"), (8, items[0][1]), (9, " ".join(items[5][1].split()[:15]))]
+            (6, "One Two"), (7, "one two three"), (8, items[0][1]), (9, " ".join(items[5][1].split()[:15])),
+            (10, " ".join(prose(6, 30)) + " One two " + " ".join(prose(7, 30))), (11, "two one"), (12, "one"), (13, "two")]
     frame, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontaminate.contaminated(frame, benchmark).collect()}
-    assert set(found) == {(1, 3), (2, 7), (6, 90), (8, 0)}
+    assert set(found) == {(1, 3), (2, 7), (6, 90), (7, 90), (8, 0), (10, 90)}
     assert found[1, 3].start_word == 400 and found[1, 3].similarity == 1.0
     assert 0.75 <= found[2, 7].similarity < 1
+    assert found[10, 90].start_word == 30 and found[10, 90].similarity == 1.0
     kept = decontaminate.without_contaminated(frame.withColumn("item_id", F.lit(1)), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 7, 9] and kept.columns == ["doc_id", "text", "item_id"]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 9, 11, 12, 13] and kept.columns == ["doc_id", "text", "item_id"]
     assert decontaminate.contaminated(frame, benchmark.limit(0)).count() == 0
 
 

@@ -112,15 +112,19 @@ def word_ends(texts: Texts) -> np.ndarray:
     return np.flatnonzero(stops) + 1
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of bytes from one of ``starts`` to the next; bytes whose value is 0 don't count at its end."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    # A run's hash is a polynomial in its bytes; dividing by the power at its start makes it independent of place.
+    sums = np.add.reduceat(values[data] * _power_table(_MULTIPLIER, len(data)), starts)
+    return mix(sums * _power_table(_INVERSE, len(data))[starts])
+
+
 def word_hashes(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and for each text the index of its first word (plus the total)."""
     starts, firsts = word_starts(texts)
-    if not len(starts):
-        return np.empty(0, np.uint64), firsts
-    # A word's hash is a polynomial in its bytes; dividing by the power at its start makes it independent of place.
-    terms = (_FOLDED if fold_case else _EXACT)[texts.data] * _power_table(_MULTIPLIER, len(texts.data))
-    sums = np.add.reduceat(terms, starts)
-    return mix(sums * _power_table(_INVERSE, len(texts.data))[starts]), firsts
+    return run_hashes(texts.data, starts, _FOLDED if fold_case else _EXACT), firsts
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.llm import decontaminate, licenses, main_text, mixing, near_duplicates, quality, token_records, toxicity
+from lendstar.llm import (decontaminate, licenses, main_text, mixing, near_duplicates, quality, quality_rules, token_records,
+                          toxicity)
 from lendstar.llm.staging import new_folder
 
 # Shares of all tokens by language.
@@ -77,3 +78,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group and representative of every document, by five-word shingles and a similarity of 0.75."""
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurements, failed quality rules and verdict of every document."""
+    return quality_rules.judged(table(spark, sf_dir, "documents"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.llm import (decontaminate, licenses, main_text, mixing, near_duplicates, quality, quality_rules, token_records,
-                          toxicity)
+from lendstar.llm import (decontaminate, licenses, main_text, mixing, near_duplicates, quality, quality_rules, search,
+                          token_records, toxicity)
 from lendstar.llm.staging import new_folder
 
 # Shares of all tokens by language.
@@ -83,3 +83,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements, failed quality rules and verdict of every document."""
     return quality_rules.judged(table(spark, sf_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

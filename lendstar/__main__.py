@@ -8,6 +8,8 @@ Examples::
     python -m lendstar hourly  --ops lending_ops@s3://lake/ops --dw lending_dw@s3://lake/dw \\
                                --as-of "2026-07-01 01:00:00"
     python -m lendstar catch-up --ops ... --dw ... --as-of "2026-07-01 01:00:00"
+    python -m lendstar undo    --dw lending_dw@s3://lake/dw      # all tables back to before the last load
+    python -m lendstar unused-folders --dw lending_dw@s3://lake/dw
     python -m lendstar report monthly_trend --root s3://lake/raw --out s3://lake/reports/monthly_trend
 
     python -m lendstar refresh --raw s3://lake/raw --ops ... --dw ...   # admit, clean, rebuild in one run
@@ -69,6 +71,11 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--as-of", required=True)
         if name == "hourly":
             p.add_argument("--lookback", default="1 hour")
+    p = sub.add_parser("undo", help="bring all warehouse tables back to before the last load, or to a recorded version")
+    p.add_argument("--dw", required=True)
+    p.add_argument("--version")
+    p = sub.add_parser("unused-folders", help="list data folders that no table uses any more; deletes nothing")
+    p.add_argument("--dw", required=True)
     p = sub.add_parser("report", help="run a named report over raw tables and write it as Parquet")
     p.add_argument("name")
     p.add_argument("--root", required=True)
@@ -93,6 +100,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command in ("hourly", "catch-up"):
         lookback = args.lookback if args.command == "hourly" else None
         jobs.incremental_load(_store(spark, args.ops), _store(spark, args.dw), args.as_of, lookback)
+    elif args.command == "undo":
+        print(jobs.undo_load(_store(spark, args.dw), args.version))
+    elif args.command == "unused-folders":
+        jobs.unused_folders(_store(spark, args.dw)).show(1_000_000, truncate=False)
     elif args.command == "report":
         found = _reports()
         if args.name not in found:

@@ -21,15 +21,17 @@ from pyspark.sql import types as T
 
 from lendstar.functions import time as tf
 from lendstar.operators import cleaning, ingest, merges, reports, warehouse
+from lendstar.plans import dimensions
 from lendstar.plans.sql_fragments import (ADMITTED_CLEAN, admitted_ctes, interest, money_sum, quarantine_sql,
                                           snapshot_fact_ctes, with_)
-from lendstar.sources import schemas, tables
-from lendstar.sources.store import Store
+from lendstar.sources import files, schemas, tables
+from lendstar.sources.store import LOAD, Staged, Store
 from lendstar.sources.workspace import new_workspace, run_id
 
 QUARANTINE = "quarantine"
 FACT = "fact_orders"
 FACT_PARTITION = ("order_month",)
+WAREHOUSE = ("dim_customers", "dim_merchants", "dim_date", FACT)
 # What the star is built from; the largest tables (installments, repayments) have no part in it.
 WAREHOUSE_SOURCES = ("customers", "merchants", "purchases", "payment_plans")
 
@@ -123,7 +125,8 @@ def build_warehouse(ops: Store, dw: Store, calendar_start: str = warehouse.CALEN
     Dimensions, calendar and fact are staged and checked first (fact keys
     unique; every non-NULL customer, merchant and date key present in its
     dimension).  Only then is the namespace dropped and recreated, dimensions
-    published before the fact; if that fails, the previous tables come back.  The fact is partitioned by order month.
+    published before the fact; if that fails, the previous tables come back.
+    The fact is partitioned by order month.
     """
     spark = ops.spark
     customers = warehouse.dim_customers(ops.table("customers"))
@@ -138,24 +141,18 @@ def build_warehouse(ops: Store, dw: Store, calendar_start: str = warehouse.CALEN
                            dw.read_staged(s_date))
     if problems:
         raise LoadCheckFailed("; ".join(problems))
-    dw.publish_only(s_cust, s_merch, s_date, s_fact)
+    with dw.ensure().all_or_none(*WAREHOUSE):
+        dw.publish_only(s_cust, s_merch, s_date, s_fact)
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)
 
 
-def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hour") -> DataFrame:
-    """Upserts both dimensions from full snapshots, then appends new financed orders.
+def stage_new_orders(ops: Store, dw: Store, as_of, lookback: str | None, customers: DataFrame, merchants: DataFrame) -> Staged:
+    """Writes the financed orders that the fact lacks, without adding them to it yet.
 
-    Orders stamped at or after ``as_of - lookback`` (every order when
-    ``lookback`` is None) that have a plan and are not yet in the fact are
-    appended with their lowest plan's terms.  Existing facts never change, so a
-    replay or retry appends nothing new.
+    Takes orders stamped at or after ``as_of - lookback``, or every order when
+    ``lookback`` is None, with their lowest plan's terms.  Fails if one of them
+    has a customer, merchant or date without a row in these dimensions.
     """
-    customers = warehouse.dim_customers(ops.table("customers"))
-    merchants = warehouse.dim_merchants(ops.table("merchants"))
-    new_customers = merges.upsert(dw.table("dim_customers"), customers, "customer_id")
-    new_merchants = merges.upsert(dw.table("dim_merchants"), merchants, "merchant_id")
-    dw.publish(dw.stage("dim_customers", new_customers), dw.stage("dim_merchants", new_merchants))
-
     orders = ops.table("purchases")
     if lookback is not None:
         cutoff = tf.ts_literal(as_of) - tf.interval(lookback)
@@ -165,12 +162,43 @@ def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hou
     candidates = warehouse.fact_orders(orders, plans)
     # An order keeps its first fact row even if its date was corrected since, so ids of every month count.
     existing = dw.table(FACT).select("order_id").join(candidates.select("order_id"), "order_id", "left_semi")
-    fresh = candidates.join(existing, "order_id", "left_anti")
-    staged = dw.stage("_fact_batch", _fact_layout(fresh), FACT_PARTITION)
-    dw.append(FACT, dw.read_staged(staged))
+    staged = dw.stage(FACT, _fact_layout(candidates.join(existing, "order_id", "left_anti")), FACT_PARTITION)
+    problems = _check_fact(dw.read_staged(staged), customers, merchants, dw.table("dim_date"))
+    if problems:
+        raise LoadCheckFailed("; ".join(problems))
+    return staged
+
+
+def incremental_load(ops: Store, dw: Store, as_of, lookback: str | None = "1 hour") -> DataFrame:
+    """Upserts both dimensions from full snapshots, then appends new financed orders.
+
+    Everything is staged and checked first, and all tables change or none.
+    Existing facts never change, so a replay or retry appends nothing new.
+    """
+    dims = {}
+    for name, source in (("dim_customers", warehouse.dim_customers(ops.table("customers"))),
+                         ("dim_merchants", warehouse.dim_merchants(ops.table("merchants")))):
+        dims[name] = dw.stage(name, merges.upsert(dw.table(name), source, source.columns[0]))
+    orders = stage_new_orders(ops, dw, as_of, lookback, *map(dw.read_staged, dims.values()))
+    with dw.all_or_none(*WAREHOUSE):
+        dw.publish(*dims.values())
+        dw.add(orders)
     return dw.table(FACT).select(*schemas.FACT_COLUMNS)
 
 
+def undo_load(dw: Store, version: str | None = None) -> str:
+    """Brings all warehouse tables back together to a recorded version: by default, to before the last load.
+
+    This also mends a warehouse whose last load stopped between two tables.
+    Undoing again changes nothing.  Returns the version's name.
+    """
+    version = version or max(dw.versions(), default=None)
+    if version is None:
+        raise LookupError("no load on record")
+    dw.restore(version)
+    return version
+
+
 def prepare_operational(spark: SparkSession, root: str, ops: Store, visible_at=None,
                         names=WAREHOUSE_SOURCES) -> DataFrame:
     """Admits and cleans the raw tables ``names`` under ``root`` (rows loaded by ``visible_at`` only)."""
@@ -226,13 +254,14 @@ def monthly_financials_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_trend(dw.table(FACT))
 
 
-HOURLY_AS_OF = "2026-07-01 00:00:00"
-HOURLY_T0 = "2026-06-30 23:00:00"
+HOURLY_AS_OF = "2025-05-23 14:00:00"
+HOURLY_T0 = "2025-05-23 13:00:00"
+CATCH_UP_AS_OF = "2026-07-01 00:00:00"
 CATCH_UP_T0 = "2026-01-01 00:00:00"
 
 
-def _load_after(spark: SparkSession, root: str, name: str, t0, as_of, lookback) -> DataFrame:
-    """Builds the warehouse as of ``t0``, then runs one load at ``as_of``.
+def _warehouse_and_later_rows(spark: SparkSession, root: str, name: str, t0, as_of) -> tuple[Store, Store]:
+    """The warehouse built from rows loaded by ``t0``, and the operational tables with rows loaded by ``as_of``.
 
     The two snapshots are independent, so they are prepared from two threads
     and Spark runs their jobs side by side.
@@ -248,19 +277,71 @@ def _load_after(spark: SparkSession, root: str, name: str, t0, as_of, lookback)
         done = [pool.submit(initial), pool.submit(prepare_operational, spark, root, later, as_of)]
         for future in done:
             future.result()
-    return incremental_load(later, dw, as_of, lookback)
+    return dw, later
 
 
 def hourly_incremental_load(spark: SparkSession, root: str, as_of: str = HOURLY_AS_OF, t0: str = HOURLY_T0,
                             lookback: str = "1 hour") -> DataFrame:
     """Warehouse built at ``t0``, then one hourly run at ``as_of``; returns the whole fact."""
-    return _load_after(spark, root, "hourly", t0, as_of, lookback)
+    dw, later = _warehouse_and_later_rows(spark, root, "hourly", t0, as_of)
+    return incremental_load(later, dw, as_of, lookback)
 
 
-def catch_up_fact_load(spark: SparkSession, root: str, as_of: str = HOURLY_AS_OF,
+def catch_up_fact_load(spark: SparkSession, root: str, as_of: str = CATCH_UP_AS_OF,
                        t0: str = CATCH_UP_T0) -> DataFrame:
     """Warehouse built at ``t0``, then a catch-up run at ``as_of`` with no time window."""
-    return _load_after(spark, root, "catchup", t0, as_of, None)
+    dw, later = _warehouse_and_later_rows(spark, root, "catchup", t0, as_of)
+    return incremental_load(later, dw, as_of, None)
+
+
+def _row_counts(dw: Store) -> dict[str, int]:
+    """Rows of each warehouse table, in one job."""
+    every = reduce(DataFrame.unionByName, [dw.table(name).select(F.lit(name).alias("table_name")) for name in WAREHOUSE])
+    return dict(every.groupBy("table_name").count().collect())
+
+
+def undo_warehouse_load(spark: SparkSession, root: str, as_of: str = CATCH_UP_AS_OF, t0: str = CATCH_UP_T0) -> DataFrame:
+    """Warehouse built at ``t0``, then a load of all later orders and both change feeds, then its undo.
+
+    Returns each table's rows before the load, after it and after the undo.
+    """
+    dw, later = _warehouse_and_later_rows(spark, root, "undo", t0, as_of)
+    before = _row_counts(dw)
+    with dw.all_or_none(*WAREHOUSE):
+        customers = dimensions.apply_customer_feed(dw, tables.read_table(spark, root, "customer_updates"))
+        merchants = dimensions.apply_merchant_feed(dw, tables.read_table(spark, root, "merchant_updates"))
+        dw.add(stage_new_orders(later, dw, as_of, None, customers, merchants))
+    loaded = _row_counts(dw)
+    undo_load(dw)
+    after = _row_counts(dw)
+    return spark.createDataFrame([(name, *(counts.get(name, 0) for counts in (before, loaded, after))) for name in WAREHOUSE],
+                                 "table_name string, rows_before bigint, rows_loaded bigint, rows_after bigint")
+
+
+def unused_folders(store: Store) -> DataFrame:
+    """Data folders of a namespace that no table or partition uses any more; nothing is deleted.
+
+    ``needed_for_undo`` marks folders that a recorded version refers to:
+    without them, that version can't be restored.
+    """
+    spark = store.spark
+    recorded = {f"{t.path}/{LOAD}={load}" if t.partition_by else t.path
+                for version in store.versions() for t in store.recorded(version).values() if t for load in t.loads or ("",)}
+    needed = {files.absolute(spark, path) for path in recorded}
+    rows = []
+    for table, folder in store.unused_folders():
+        count, size, changed = files.usage(spark, folder)
+        rows.append((table, folder, count, size, changed, any(f"{folder}/".startswith(f"{n}/") or n.startswith(f"{folder}/") for n in needed)))
+    return spark.createDataFrame(rows, "table_name string, folder string, files bigint, bytes bigint, changed bigint, needed_for_undo boolean"
+                                 ).withColumn("changed", F.timestamp_millis("changed").cast("timestamp_ntz"))
+
+
+def unused_table_folders(spark: SparkSession, root: str, as_of: str = CATCH_UP_AS_OF, t0: str = CATCH_UP_T0) -> DataFrame:
+    """Folders that a rebuild at ``t0``, a catch-up load and its undo leave without a table in the warehouse."""
+    dw, later = _warehouse_and_later_rows(spark, root, "unused", t0, as_of)
+    incremental_load(later, dw, as_of, None)
+    undo_load(dw)
+    return unused_folders(dw)
 
 
 # Plain-SQL statements of what the writing jobs return (admission, cleaning reload, rebuild).
@@ -298,4 +379,17 @@ SELECT {cols} FROM fact1 WHERE order_id NOT IN (SELECT order_id FROM fact0){wind
 
 HOURLY_INCREMENTAL_LOAD_SQL = _load_sql(HOURLY_T0, HOURLY_AS_OF, 1)
 
-CATCH_UP_FACT_LOAD_SQL = _load_sql(CATCH_UP_T0, HOURLY_AS_OF, None)
+CATCH_UP_FACT_LOAD_SQL = _load_sql(CATCH_UP_T0, CATCH_UP_AS_OF, None)
+
+_UNDO_COUNTS = {
+    "dim_customers": ("(SELECT count(*) FROM ok0_customers)",
+                      "(SELECT count(*) FROM (SELECT customer_id FROM ok0_customers UNION SELECT customer_id FROM customer_updates))"),
+    "dim_merchants": ("(SELECT count(*) FROM ok0_merchants)",
+                      "(SELECT count(*) FROM (SELECT merchant_id FROM ok0_merchants UNION SELECT merchant_id FROM merchant_updates))"),
+    "dim_date": ("2557", "2557"),
+    FACT: ("(SELECT count(*) FROM fact0)",
+           "(SELECT count(*) FROM (SELECT order_id FROM fact0 UNION SELECT order_id FROM fact1))"),
+}
+UNDO_WAREHOUSE_LOAD_SQL = with_(snapshot_fact_ctes(CATCH_UP_T0, "0"), snapshot_fact_ctes(CATCH_UP_AS_OF, "1")) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {before} AS rows_before, {loaded} AS rows_loaded, {before} AS rows_after"
+    for name, (before, loaded) in _UNDO_COUNTS.items())

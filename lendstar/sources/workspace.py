@@ -41,7 +41,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_id(prefix: str = "run") -> str:
     """A unique, time-ordered name for one run."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 

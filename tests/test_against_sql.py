@@ -81,6 +81,7 @@ CASES = {
     "monthly_financials_end_to_end": (jobs.monthly_financials_end_to_end, jobs.MONTHLY_FINANCIALS_END_TO_END_SQL),
     "hourly_incremental_load": (jobs.hourly_incremental_load, jobs.HOURLY_INCREMENTAL_LOAD_SQL),
     "catch_up_fact_load": (jobs.catch_up_fact_load, jobs.CATCH_UP_FACT_LOAD_SQL),
+    "undo_warehouse_load": (jobs.undo_warehouse_load, jobs.UNDO_WAREHOUSE_LOAD_SQL),
     "apply_customer_updates": (dimensions.apply_customer_updates, dimensions.APPLY_CUSTOMER_UPDATES_SQL),
     "apply_merchant_updates": (dimensions.apply_merchant_updates, dimensions.APPLY_MERCHANT_UPDATES_SQL),
     "linked_customer_groups": (analytics.linked_customer_groups, analytics.LINKED_CUSTOMER_GROUPS_SQL),

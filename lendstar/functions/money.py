@@ -29,6 +29,11 @@ def money_sum(c) -> Column:
     return F.sum(_col(c)).cast("decimal(20,2)")
 
 
+def money_total(c) -> Column:
+    """Aggregate: exact sum as DECIMAL(20,2); 0.00 when no value is non-NULL."""
+    return F.coalesce(money_sum(c), F.lit(0).cast("decimal(20,2)"))
+
+
 def percent_of(amount, rate) -> Column:
     """Row expression: amount * rate, unscaled (divide by 100 after summing)."""
     return _col(amount) * _col(rate)

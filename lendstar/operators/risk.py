@@ -51,9 +51,9 @@ def customer_outstanding_balance(installments: DataFrame, plans: DataFrame, purc
     amount = F.col("monthly_payment_amount")
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("open_installments"),
-        money.money_sum(amount).alias("outstanding"),
+        money.money_total(amount).alias("outstanding"),
         F.count_if(overdue).alias("overdue_installments"),
-        money.money_sum(F.when(overdue, amount)).alias("overdue"))
+        money.money_total(F.when(overdue, amount)).alias("overdue"))
 
 
 def credit_utilization(customers: DataFrame, balances: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ owned AS (
 
 BALANCES = OWNED + f""",
 balances AS (
-  SELECT customer_id, count(*) AS open_installments, {money_sum('monthly_payment_amount')} AS outstanding,
+  SELECT customer_id, count(*) AS open_installments,
+         coalesce({money_sum('monthly_payment_amount')}, 0.00) AS outstanding,
          count(*) FILTER (WHERE due_date < {AS_OF_SQL}) AS overdue_installments,
-         {money_sum(f'CASE WHEN due_date < {AS_OF_SQL} THEN monthly_payment_amount END')} AS overdue
+         coalesce({money_sum(f'CASE WHEN due_date < {AS_OF_SQL} THEN monthly_payment_amount END')}, 0.00) AS overdue
   FROM owned WHERE installment_status IN ('active', 'late') AND customer_id IS NOT NULL
     AND customer_id IN (SELECT customer_id FROM customers) GROUP BY 1
 )"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendstar.plans import analytics, cleaning, dimensions, jobs, lending, quality, reports, risk
+from lendstar.plans import analytics, cleaning, dimensions, jobs, ledger, lending, quality, reports, risk
 from tests.conftest import assert_same
 
 CASES = {
@@ -84,6 +84,12 @@ CASES = {
     "undo_warehouse_load": (jobs.undo_warehouse_load, jobs.UNDO_WAREHOUSE_LOAD_SQL),
     "apply_customer_updates": (dimensions.apply_customer_updates, dimensions.APPLY_CUSTOMER_UPDATES_SQL),
     "apply_merchant_updates": (dimensions.apply_merchant_updates, dimensions.APPLY_MERCHANT_UPDATES_SQL),
+    "refresh_installment_statuses": (ledger.refresh_installment_statuses, ledger.REFRESH_INSTALLMENT_STATUSES_SQL),
+    "backfill_repayment_ledger": (ledger.backfill_repayment_ledger, ledger.BACKFILL_REPAYMENT_LEDGER_SQL),
+    "customer_history": (ledger.customer_history, ledger.CUSTOMER_HISTORY_SQL),
+    "credit_limit_check_at_order": (ledger.credit_limit_check_at_order, ledger.CREDIT_LIMIT_CHECK_AT_ORDER_SQL),
+    "delinquency_roll_rates": (ledger.delinquency_roll_rates, ledger.DELINQUENCY_ROLL_RATES_SQL),
+    "interest_earned_by_month": (ledger.interest_earned_by_month, ledger.INTEREST_EARNED_BY_MONTH_SQL),
     "linked_customer_groups": (analytics.linked_customer_groups, analytics.LINKED_CUSTOMER_GROUPS_SQL),
 }
 

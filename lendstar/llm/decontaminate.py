@@ -28,7 +28,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendstar.llm.arrow_text import SHINGLE_WORDS, Texts, blocks, mix, sequence_hashes, texts_of, word_hashes
 
@@ -125,17 +124,15 @@ class BenchmarkIndex:
         length_of = self.length_of[np.arange(len(at)) + np.repeat(first - np.cumsum(several) + several, several)]
         spans = np.maximum(1, self.lengths - SHINGLE_WORDS + 1)
         enough = 7 * np.bincount(length_of, minlength=len(spans)) >= 6 * spans
-        signs, found = None, {}
+        found = {}
         for k in np.flatnonzero(enough & (self.lengths <= len(words))).tolist():
             length, span = int(self.lengths[k]), int(spans[k])
             seen = np.concatenate([[0], np.cumsum(np.bincount(at[length_of == k], minlength=len(shingles)))])
             inside = seen[span:] - seen[:-span]
             for start in np.flatnonzero(7 * inside >= 6 * span).tolist():
-                if signs is None:
-                    signs = np.concatenate([np.zeros((1, _BITS), np.int32), np.cumsum(_signs(words), axis=0)])
-                stop = min(start + length, len(words))
                 window = shingles[start:start + span]
-                for item in self._within_radius(_fingerprints(signs[stop:stop + 1] - signs[start])[0]).tolist():
+                sums = _signs(words[start:start + length]).sum(axis=0, keepdims=True)
+                for item in self._within_radius(_fingerprints(sums)[0]).tolist():
                     if self.words[item] == length:
                         similarity = weighted_similarity(window, self.shingles[item])
                         if similarity >= LEAST_SIMILARITY and similarity > found.get(item, (0.0, 0))[0]:
@@ -222,17 +219,14 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows are judged where they are read: nothing is shuffled, and a row with a
     NULL or repeated doc_id is judged like any other.
     """
-    place = docs.columns.index("text")
+    def judge(index: BenchmarkIndex):
+        def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                clean = np.ones(len(texts), bool)
+                clean[[row for row, _ in index.search(texts)]] = False
+                yield pa.array(clean)
+        return F.arrow_udf(is_clean, "boolean")
 
-    def dropper(index: BenchmarkIndex):
-        def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, _ in index.search(batch.column(place))]] = False
-                yield batch.filter(pa.array(clean))
-        return drop
-
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema])
     for index in _indexes(benchmark):
-        docs = docs.mapInArrow(dropper(index), schema)
+        docs = docs.where(judge(index)(F.col("text").cast("string")))
     return docs

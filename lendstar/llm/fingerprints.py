@@ -6,7 +6,9 @@ a symbol of two characters.  k (the block size is 2**k bytes on average) is
 the smallest for which a text has at most 64 chunks; the signatures for k + 1
 and k + 2 are kept too, so that texts of different lengths can be compared.
 A text that repeats one passage has the same few cuts again and again, so one
-more zero bit may leave next to none; there every second cut is kept instead.
+more zero bit may leave next to none; there the cuts behind chunks with a
+smaller hash than their neighbours are kept instead, or every second one where
+all chunks are equal.
 
 A fingerprint reads ``k:signature:signature:signature``.  Two fingerprints are
 compared at the smallest block size that both have: 1 minus the edit distance
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendstar.llm.arrow_text import mix
+from lendstar.llm.arrow_text import mix, texts_of
 
 MOST_CHUNKS = 64
 # One more zero bit halves 64 cuts; it leaves fewer than 8 only if the same cuts recur.
@@ -64,18 +66,33 @@ def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
-def _cuts(zeros: np.ndarray) -> tuple[int, list[np.ndarray]]:
-    """The smallest level of a text, and the last position of every chunk at this and the next levels."""
+def _symbols(total: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for every chunk of a text, from the running total of its rolling hashes and the position behind each chunk."""
+    return mix(np.diff(total[np.concatenate([[0], ends])]))
+
+
+def _thinned(total: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """About half of a text's cuts or fewer, chosen by what lies before them, so that an edit elsewhere changes nothing."""
+    h = _symbols(total, ends)
+    lowest = np.flatnonzero((h[1:-1] < h[:-2]) & (h[1:-1] <= h[2:])) + 1
+    return ends[lowest] if len(lowest) > 1 else ends[1::2]
+
+
+def _cuts(zeros: np.ndarray, total: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """The smallest level of a text, and the position behind every cut at this and the next levels."""
     if len(zeros) <= MOST_CHUNKS:
-        return 0, [np.flatnonzero(zeros >= k) for k in range(LEVELS)]
+        return 0, [np.flatnonzero(zeros >= k) + 1 for k in range(LEVELS)]
     counts = np.cumsum(np.bincount(zeros, minlength=33)[::-1])[::-1]
     level = int(np.argmax(counts < MOST_CHUNKS))
     if counts[level] >= FEWEST_CUTS:
-        return level, [np.flatnonzero(zeros >= level + k) for k in range(LEVELS)]
-    cuts = np.flatnonzero(zeros >= level - 1)[1::2]
-    while len(cuts) >= MOST_CHUNKS:
-        level, cuts = level + 1, cuts[1::2]
-    return level, [cuts[(1 << k) - 1::1 << k] for k in range(LEVELS)]
+        return level, [np.flatnonzero(zeros >= level + k) + 1 for k in range(LEVELS)]
+    ends = _thinned(total, np.flatnonzero(zeros >= level - 1) + 1)
+    while len(ends) >= MOST_CHUNKS:
+        level, ends = level + 1, _thinned(total, ends)
+    found = [ends]
+    while len(found) < LEVELS:
+        found.append(_thinned(total, found[-1]))
+    return level, found
 
 
 def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +109,12 @@ def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         for text in group:
             stop = begin + len(text)
             if text:
-                levels[row], cuts = _cuts(zeros[begin:stop])
+                here = total[begin:stop + 1]
+                levels[row], cuts = _cuts(zeros[begin:stop], here)
                 for k, ends in enumerate(cuts):
-                    ends = begin + 1 + ends
-                    if not len(ends) or ends[-1] < stop:
-                        ends = np.append(ends, stop)
-                    sums = np.diff(total[np.concatenate([[begin], ends])])
-                    symbols[row, k, :len(ends)] = mix(sums) & np.uint64(4095)
+                    if not len(ends) or ends[-1] < len(text):
+                        ends = np.append(ends, len(text))
+                    symbols[row, k, :len(ends)] = _symbols(here, ends) & np.uint64(4095)
             row += 1
             begin = stop + len(_SEPARATOR)
     return levels, symbols
@@ -134,29 +150,47 @@ def likeness(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray])
     return np.where(same, 1.0, np.where(common, 2.0 * matched / np.maximum(sizes, 1), 0.0))
 
 
-def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
-    """Fingerprints the string column ``text`` and each of ``others``, and compares the others with it.
+def compare_batches(batches: Iterator[pa.RecordBatch], text: str, others: list[str]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints the string column ``text`` and each of ``others`` in every batch, and compares the others with it.
 
-    For every row, the string columns give way to ``fingerprint``,
-    ``<other>_fingerprint`` and ``near_<other>`` (the likeness to ``text``,
-    from 0 to 1); all other columns stay.
+    The string columns give way to ``fingerprint``, ``<other>_fingerprint`` and
+    ``near_<other>`` (the likeness to ``text``, from 0 to 1), behind all others.
     """
     names = [text, *others]
-    kept = [c for c in rows.columns if c not in names]
+    for batch in batches:
+        kept = [c for c in batch.schema.names if c not in names]
+        # Texts that occur more than once in a batch, also in different columns, are fingerprinted once.
+        every = pa.chunked_array([batch.column(n).fill_null("") for n in names]).combine_chunks().dictionary_encode()
+        levels, symbols = signatures([t.encode() for t in every.dictionary.to_pylist()])
+        printed = pa.array(as_text(levels, symbols), pa.string())
+        places = [every.indices[i * batch.num_rows:(i + 1) * batch.num_rows] for i in range(len(names))]
+        found = [(levels[p.to_numpy()], symbols[p.to_numpy()]) for p in places]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in kept), *(printed.take(p) for p in places),
+             *(pa.array(likeness(found[0], other)) for other in found[1:])],
+            [*kept, "fingerprint", *(f"{o}_fingerprint" for o in others), *(f"near_{o}" for o in others)])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Texts that occur more than once in a batch, also in different columns, are fingerprinted once.
-            every = pa.chunked_array([batch.column(n).fill_null("") for n in names]).combine_chunks().dictionary_encode()
-            levels, symbols = signatures([t.encode() for t in every.dictionary.to_pylist()])
-            printed = pa.array(as_text(levels, symbols), pa.string())
-            places = [every.indices[i * batch.num_rows:(i + 1) * batch.num_rows] for i in range(len(names))]
-            found = [(levels[p.to_numpy()], symbols[p.to_numpy()]) for p in places]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *(printed.take(p) for p in places),
-                 *(pa.array(likeness(found[0], other)) for other in found[1:])], [f.name for f in schema])
 
+def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``compare_batches`` for the rows of a table; all columns but the texts stay."""
+    names = [text, *others]
+    kept = [c for c in rows.columns if c not in names]
     schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("fingerprint", T.StringType()),
                            *(T.StructField(f"{o}_fingerprint", T.StringType()) for o in others),
                            *(T.StructField(f"near_{o}", T.DoubleType()) for o in others)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compare_batches((part for batch in batches for part in _slices(batch, names)), text, others)
+
     return rows.select(*kept, *[F.col(n).cast("string").alias(n) for n in names]).mapInArrow(compare, schema)
+
+
+def _slices(batch: pa.RecordBatch, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``BLOCK_CHARS`` bytes of text, so that memory doesn't grow with the batch."""
+    sizes = sum(np.diff(texts_of(batch.column(n)).offsets) for n in names)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_CHARS, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last

@@ -9,7 +9,8 @@ Where several rules start at one sentence, the longest counts, and a match
 within a longer one (the notice that a licence text ends with) is left out.
 
 Empty and NULL texts match nothing.  Rows that share a doc_id count as one
-document whose texts follow one another in text order.
+document of several texts, in the order of their hashes; a repeated row counts
+once.
 """
 
 from __future__ import annotations
@@ -164,7 +165,7 @@ def known_sentences(docs: DataFrame) -> DataFrame:
              .where(F.length("words").between(shortest, longest))
              .join(F.broadcast(table), "words"))
     return (known.groupBy("doc_id", "part", "place")
-            .agg(F.min("piece").alias("first"), F.collect_list(F.struct("piece", "sentence_id")).alias("pieces"))
+            .agg(F.min("piece").alias("first"), F.collect_set(F.struct("piece", "sentence_id")).alias("pieces"))
             .select("doc_id", "part", "place", F.explode(
                 F.filter("pieces", lambda p: (F.col("first") > 0) | (p["piece"] == 0))).alias("known"))
             .select("doc_id", F.struct("part", "place", "known.piece").alias("position"), "known.sentence_id"))

@@ -14,7 +14,8 @@
    marks its article, only that is kept, and paragraphs, headings and lists in
    it stay even if they recur.  No class or id removes the article or what
    holds it, and within it only whole class names count: "category-social"
-   tells what an article is about.
+   tells what an article is about.  Elsewhere a compound name counts if its
+   other words only say where the element is.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by a line break.  A NULL or empty page has an
@@ -25,6 +26,7 @@ implied, and an unclosed comment or script runs to the end.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -40,8 +42,9 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.02
 LEAST_PROSE_SHARE = 0.5
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+# A quote starts a value only behind an equals sign; elsewhere it is a character like others.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 _WORD = re.compile(r"[a-z]+")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "noframes"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -66,6 +69,11 @@ _DROPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor",
 # The ids of headings and sections name their topics, except these.
 _TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 _COMMENT_IDS = {"comments", "respond", "disqus_thread"}
+# Words that only say where an element is or what it looks like: "site-footer" is a footer, "share-price" no way to share.
+_PLACES = {"site", "page", "main", "global", "primary", "secondary", "top", "bottom", "left", "right", "upper", "lower", "inner",
+           "outer", "fixed", "sticky", "mobile", "desktop", "bar", "box", "block", "wrap", "wrapper", "container", "content", "section",
+           "area", "slot", "unit", "panel", "pane", "region", "row", "column", "col", "list", "item", "items", "link", "links", "button",
+           "buttons", "icon", "icons", "form", "thread", "posts", "articles", "header", "us", "this", "js", "id"}
 # Names that start so describe the content of an element, not its purpose.
 _DESCRIBES = ("has-", "with-", "no-", "without-", "category-", "tag-")
 
@@ -81,9 +89,13 @@ class Page:
         self.html = html
         self.elements: list[list] = [["", "", -1, 0, len(html)]]
         self.pieces: list[tuple[int, int, str]] = []
+        self.open: Counter[str] = Counter()  # tags of the elements on the stack
         stack, block, at, position = [0], 0, 0, 0
-        while match := _TOKEN.search(html, position):
+        last = html.rfind(">") + 1  # no tag ends behind it
+        while match := _TOKEN.search(html, position, last):
             begin, position = match.span()
+            if position == last and html.startswith("<!--", begin) and not match[0].endswith("-->"):
+                position = len(html)
             if begin > at:
                 self.pieces.append((stack[-1], block, html[at:begin]))
             at, tag = position, (match[2] or "").lower()
@@ -91,7 +103,7 @@ class Page:
                 continue
             block += tag not in _INLINE
             if match[1]:
-                if tag in (self.elements[i][0] for i in stack):
+                if self.open[tag]:
                     while self._close(stack, begin) != tag:
                         pass
                     self.elements[self.closed][4] = position
@@ -101,20 +113,24 @@ class Page:
                 self._imply_ends(stack, tag, begin)
                 self.elements.append([tag, match[3], stack[-1], begin, len(html)])
                 stack.append(len(self.elements) - 1)
+                self.open[tag] += 1
                 if tag in _RAW:
                     end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, position)
                     at = position = end.end() if end else len(html)
                     self._close(stack, position)
         if at < len(html):
-            self.pieces.append((stack[-1], block, html[at:]))
+            self.pieces.append((stack[-1], block, html[at:].partition("<!--")[0]))
 
     def _close(self, stack: list[int], end: int) -> str:
         self.closed = stack.pop()
         self.elements[self.closed][4] = end
+        self.open[self.elements[self.closed][0]] -= 1
         return self.elements[self.closed][0]
 
     def _imply_ends(self, stack: list[int], tag: str, begin: int) -> None:
         ends = _ENDS.get(tag) or (set() if tag in _INLINE else {"p"})
+        if not any(self.open[open_tag] for open_tag in ends):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             open_tag = self.elements[stack[depth]][0]
             if open_tag in ends:
@@ -175,8 +191,12 @@ class Page:
             return True
         if inside:
             return not _DROPPED_WORDS.isdisjoint(names)
-        words = set(_WORD.findall(" ".join(name for name in names if not name.startswith(_DESCRIBES))))
-        return not _DROPPED_WORDS.isdisjoint(words) or "header" in words
+        marks = _DROPPED_WORDS | {"header"}
+        for name in names:
+            words = set(_WORD.findall(name))
+            if not words.isdisjoint(marks) and words <= marks | _PLACES and not name.startswith(_DESCRIBES):
+                return True
+        return False
 
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         removed, article, _ = self.judge(template)

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendstar.llm.arrow_text import distinct, mix, shingle_sets
+from lendstar.llm.arrow_text import blocks, distinct, mix, shingle_hashes, shingle_sets, texts_of
 from lendstar.llm.staging import staged
 from lendstar.operators.graph import components, star_links
 
@@ -78,19 +78,20 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1)))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        bands = sketches([sets[i] for i in full]).view(np.uint64).view(np.int64)
-        marks = np.array([np.frombuffer(blake2b(sets[i], digest_size=16).digest(), np.int64) for i in full],
-                         np.int64).reshape(-1, 2)
-        row_of = np.full(len(sets), -1)
-        row_of[full] = np.arange(len(full))
-        rows = pa.array(row_of, mask=row_of < 0)
-        lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(marks[:, 0]).take(rows), pa.array(marks[:, 1]).take(rows), lists.take(rows)],
-            ["doc_id", "n_shingles", "set_hi", "set_lo", "bands"])
+        for first, block in blocks(texts_of(batch.column(1))):  # only the sketches of a block outlive it
+            sets = [distinct(hashes) for hashes in shingle_hashes(block)]
+            full = [i for i, s in enumerate(sets) if len(s)]
+            bands = sketches([sets[i] for i in full]).view(np.uint64).view(np.int64)
+            marks = np.array([np.frombuffer(blake2b(sets[i], digest_size=16).digest(), np.int64) for i in full],
+                             np.int64).reshape(-1, 2)
+            row_of = np.full(len(sets), -1)
+            row_of[full] = np.arange(len(full))
+            rows = pa.array(row_of, mask=row_of < 0)
+            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(block)), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(marks[:, 0]).take(rows), pa.array(marks[:, 1]).take(rows), lists.take(rows)],
+                ["doc_id", "n_shingles", "set_hi", "set_lo", "bands"])
 
 
 def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

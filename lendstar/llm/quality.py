@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendstar.llm.arrow_text import (IS_SPACE, Texts, blocks, distinct, mix, sequence_hashes, texts_of, word_ends,
                                      word_hashes, word_starts)
@@ -61,9 +60,8 @@ def features(texts: Texts) -> Iterator[np.ndarray]:
         yield distinct(np.concatenate([grams[0][lo:hi], *(g[lo:max(lo, hi - n)] for n, g in enumerate(grams[1:]))]))
 
 
-def sparse(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def joined(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all texts one after another, and where each text's begin (plus the total)."""
-    each = [f for _, block in blocks(texts_of(column)) for f in features(block)]
     return np.concatenate([np.empty(0, np.int64), *each]), np.cumsum([0, *map(len, each)])
 
 
@@ -74,10 +72,14 @@ class QualityModel:
         self.ratios, self.weights, self.slope, self.intercept = ratios, weights, slope, intercept
 
     def margins(self, column: pa.Array) -> np.ndarray:
-        found, begins = sparse(column)
-        sums = np.concatenate([[0.0], np.cumsum((self.ratios * self.weights)[found], dtype=np.float64)])
-        sizes = np.concatenate([[0.0], np.cumsum(self.ratios[found] ** 2, dtype=np.float64)])
-        return np.diff(sums[begins]) / np.sqrt(np.maximum(np.diff(sizes[begins]), 1e-9))
+        out = [np.empty(0)]
+        for _, block in blocks(texts_of(column)):  # only the margins of a block outlive it
+            found, begins = joined(list(features(block)))
+            ratios = self.ratios[found]
+            sums = np.concatenate([[0.0], np.cumsum(ratios * self.weights[found], dtype=np.float64)])
+            sizes = np.concatenate([[0.0], np.cumsum(ratios ** 2, dtype=np.float64)])
+            out.append(np.diff(sums[begins]) / np.sqrt(np.maximum(np.diff(sizes[begins]), 1e-9)))
+        return np.concatenate(out)
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The probability of good quality for every text."""
@@ -128,7 +130,7 @@ def fit(rows: pa.Table, shift: float = 0.0) -> QualityModel:
     if not 0 < good[fitted].sum() < fitted.sum():
         share = round(float(good.mean())) if len(good) else 1
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 1.0, 10.0 * (2 * share - 1))
-    found, begins = sparse(rows.column("text"))
+    found, begins = joined([f for _, block in blocks(texts_of(rows.column("text"))) for f in features(block)])
     text = np.repeat(np.arange(len(good)), np.diff(begins))
     in_good = 1 + np.bincount(found, (good * fitted)[text], BUCKETS)
     in_bad = 1 + np.bincount(found, ((1 - good) * fitted)[text], BUCKETS)
@@ -167,10 +169,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` whose score reaches the threshold, with all their columns."""
-    place = docs.columns.index("text")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(model.scores(texts))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(model.scores(batch.column(place)) >= THRESHOLD))
-
-    return docs.mapInArrow(run, T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema]))
+    # Only the texts go to Python, and only their scores come back.
+    return docs.where(F.arrow_udf(run, "double")(F.col("text").cast("string")) >= THRESHOLD)

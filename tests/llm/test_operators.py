@@ -9,6 +9,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -133,7 +135,7 @@ def test_licenses_by_sentence_sequences(spark):
     mit = f"{grant}. Some words between. {s['mit-keep'].capitalize()}.\n\n{s['as-is'].upper().replace(' WARRANTIES', chr(10) + 'WARRANTIES')}."
     docs = [(1, f"Intro. {mit}"), (2, "Text.\nReleased under the MIT License.\nMore."), (3, "The MIT license is short."),
             (4, None), (5, ""), (6, f"{grant}. {s['as-is'].capitalize()}."),
-            (7, "Licensed under the Apache License, Version 2.0. Released under the MIT License.")]
+            (7, "Licensed under the Apache License, Version 2.0. Released under the MIT License."), (1, f"Intro. {mit}")]
     got = licenses.license_matches(spark.createDataFrame(docs, DOCS)).collect()
     assert sorted((r.doc_id, r.license, r.sentences) for r in got) == [
         (1, "MIT", 3), (2, "MIT", 1), (7, "Apache-2.0", 1), (7, "MIT", 1)]
@@ -159,6 +161,39 @@ def test_fingerprints_follow_edits(spark):
     assert min(halves) > 0.15  # nearer than unrelated texts, even where few chunks make the measure coarse
 
 
+def test_fingerprints_of_repetitive_texts_follow_edits():
+    texts = [" ".join([" ".join(prose(seed, 20 + seed))] * (40 + 3 * seed)) for seed in range(24)]
+    before = fingerprints.signatures([t.encode() for t in texts])
+    for edited in ([" ".join(prose(99, 25)) + " " + t for t in texts], [t + " " + " ".join(prose(99, 25)) for t in texts]):
+        assert min(fingerprints.likeness(before, fingerprints.signatures([t.encode() for t in edited]))) > 0.5
+
+
+def _peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_follows_blocks_not_batches():
+    """Large batches and long texts must not multiply in a worker."""
+    texts = pa.array([" ".join(prose(i, 400)) for i in range(50)] * 200)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    assert batch.nbytes > 25e6
+    model = quality.QualityModel(np.ones(quality.BUCKETS), np.ones(quality.BUCKETS), 1.0, 0.0)
+    model.scores(texts[:100])  # fills tables that are kept between calls
+    assert _peak_mb(lambda: model.scores(texts)) < 60
+    assert _peak_mb(lambda: [None for _ in near_duplicates._sketch_batches(iter([batch]))]) < 60
+    item = " ".join(prose(70, 40))
+    long = " ".join([*prose(71, 150_000), item, *prose(72, 150_000)])
+    index = decontaminate.BenchmarkIndex([(1, item)])
+    found = []
+    assert _peak_mb(lambda: found.extend(index.search(pa.array([long])))) < 150
+    assert found[0][1] == {0: (1.0, 150_000)}
+
+
 def test_token_records_round_trip(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [r for r in odd_docs if r[0] not in (407,)] + [(None, "no id"), (1000, "A <|endoftext|> b c İ ΑΣ é"), (3, "two")]
@@ -196,6 +231,21 @@ def test_names_of_topics_remove_nothing(html, text):
     assert main_text.Page(html).text() == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p title=it's>Hello</p><p>It's here</p>", "Hello\nIt's here"),
+    ('<div id="share-price"><p>Up</p></div><div class="share-buttons">x</div><div id="site-footer">y</div>', "Up"),
+    ("<p title=\"a>b\" class='c>d' id = 'e'>Hi</p><p title=\"open>There</p>", "Hi\nThere"), ("a < b <3 c", "a < b <3 c")])
+def test_odd_tags_keep_their_text(html, text):
+    assert main_text.Page(html).text() == text
+
+
+@pytest.mark.parametrize("markup", ["<font>", "<a b ", "</x><font>", "<b><blockquote>", "<a x='", "<!-- "])
+def test_broken_markup_takes_time_in_proportion(markup):
+    begin = time.process_time()
+    main_text.Page(markup * 50_000)
+    assert time.process_time() - begin < 5  # the square of its length would take minutes
+
+
 def test_recurring_subtrees_are_site_template(spark):
     pages = [(i, f"http://Site.example/{i}?a=1", f"<body><div>Read more offers</div><div>Story {i} of the day</div></body>")
              for i in range(8)]

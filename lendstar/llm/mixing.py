@@ -11,15 +11,20 @@ with w_d the document's share of all tokens, p_dk its domain probabilities, t
 the targets and s the domains' present shares.  Projected gradient descent
 starts from rates of 1, so documents change no more than they must.  The
 matrix of second derivatives, measured per token, is at most 1 under these
-weights, so steps of 1 converge.
+weights, so steps of 1 converge; momentum makes them few, and is dropped
+whenever the squares rise.  Steps end when the targets are met or the squares
+stop falling; a warning says so if neither happens within ``MOST_STEPS``.
 
 Only Spark expressions run on the documents.  A step is one aggregation that
-returns a number per domain; a document's rate is recomputed from the steps so
-far, so no state is kept between them and a lost executor costs one task.
+returns two numbers per domain.  A document's rate is recomputed from the
+latest steps, and written down after every ``KEPT_STEPS`` of them, so a lost
+executor costs one task.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +34,9 @@ WORD_BUCKETS = 4096
 EVIDENCE_WORDS = 40
 TRAINING_DOCUMENTS = 5000
 TOLERANCE = 1e-4
-MOST_STEPS = 60
+MOST_STEPS = 600
+KEPT_STEPS = 16
+STALLED_STEPS = 20  # that together lower the squares by less than a thousandth
 
 
 def _words(text: str) -> Column:
@@ -89,13 +96,48 @@ def domain_probabilities(docs: DataFrame, model: DataFrame, priors: list[float])
     return parts.select("doc_id", "tokens", *[(F.col(f"e_{k}") / whole).alias(f"p_{k}") for k in range(n)])
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """The rate after these gradient steps, each cut off at zero."""
+def _after(steps: list[tuple[list[float], float]]) -> Column:
+    """(rate, ahead) after these steps of slopes and momentum: the rate, and the point from which the next step starts."""
+    state = F.struct("rate", "ahead")
     if not steps:
-        return F.lit(1.0)
-    slopes = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(slopes, F.lit(1.0), lambda rate, step: F.greatest(
-        F.lit(0.0), rate - sum((F.col(f"p_{k}") * step[k] for k in range(1, len(steps[0]))), F.col("p_0") * step[0])))
+        return state
+
+    def step(now: Column, move: Column) -> Column:
+        slope = sum((F.col(f"p_{k}") * move["slopes"][k] for k in range(1, len(steps[0][0]))), F.col("p_0") * move["slopes"][0])
+        rate = F.greatest(F.lit(0.0), now["ahead"] - slope)
+        return F.struct(rate.alias("rate"), (rate + move["momentum"] * (rate - now["rate"])).alias("ahead"))
+
+    moves = F.array(*[F.struct(F.array(*map(F.lit, slopes)).alias("slopes"), F.lit(momentum).alias("momentum")) for slopes, momentum in steps])
+    return F.aggregate(moves, state, step)
+
+
+def _descend(soft: DataFrame, wanted: list[float]) -> DataFrame:
+    """``soft`` (tokens, p_0, p_1, ...) with the rate that brings each domain to its wanted share of all tokens."""
+    n = len(wanted)
+    soft, steps = soft.withColumn("rate", F.lit(1.0)).withColumn("ahead", F.lit(1.0)), []
+    present, squares, momentum_steps = None, [], 0
+    for _ in range(MOST_STEPS):
+        sums = soft.withColumn("now", _after(steps)).agg(
+            F.sum("tokens"), *[F.sum(F.col("tokens") * F.col(f"p_{k}") * F.col(f"now.{at}")) for at in ("rate", "ahead") for k in range(n)]).first()
+        shares = [(value or 0.0) / (sums[0] or 1) for value in sums[1:]]
+        now, ahead = shares[:n], shares[n:]
+        present = present or [max(share, 1e-6) for share in now]
+        squares.append(sum((a - b) ** 2 / s for a, b, s in zip(now, wanted, present)))
+        if max(abs(a - b) for a, b in zip(now, wanted)) <= TOLERANCE or (
+                len(squares) > STALLED_STEPS and squares[-1 - STALLED_STEPS] - squares[-1] < 1e-3 * squares[-1]):
+            break
+        if len(squares) > 1 and squares[-1] > squares[-2]:  # start again from the rates themselves
+            momentum_steps, ahead = 0, now
+            soft, steps = soft.withColumn("now", _after(steps)["rate"]).drop("rate", "ahead").select(
+                "*", F.col("now").alias("rate"), F.col("now").alias("ahead")).drop("now"), []
+        if len(steps) == KEPT_STEPS:
+            soft = soft.withColumn("now", _after(steps)).drop("rate", "ahead").select("*", "now.*").drop("now")
+            soft, steps = staged(soft, "domain-rates"), []
+        momentum_steps += 1
+        steps.append(([(a - b) / s for a, b, s in zip(ahead, wanted, present)], (momentum_steps - 1) / (momentum_steps + 2)))
+    else:
+        warnings.warn(f"domain shares are still off by up to {max(abs(a - b) for a, b in zip(now, wanted)):.4f}", stacklevel=3)
+    return soft.withColumn("rate", _after(steps)["rate"]).drop("ahead")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -114,23 +156,11 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     model, priors = train_domains(labelled, domains)
     soft = staged(domain_probabilities(docs, model, priors), "domain-probabilities")
 
-    def shares(steps: list[list[float]]) -> list[float]:
-        rate = _rate(steps)
-        row = soft.agg(*[F.sum(F.col("tokens") * F.col(f"p_{k}") * rate) for k in range(len(domains))],
-                       F.sum("tokens")).first()
-        return [(value or 0.0) / (row[-1] or 1) for value in row[:-1]]
-
-    present, steps = shares([]), []
-    now = present
-    while len(steps) < MOST_STEPS and max(abs(a - b) for a, b in zip(now, wanted)) > TOLERANCE:
-        steps.append([(a - b) / max(s, 1e-6) for a, b, s in zip(now, wanted, present)])
-        now, before = shares(steps), now
-        if max(abs(a - b) for a, b in zip(now, before)) < TOLERANCE / 10:
-            break
+    rated = _descend(soft, wanted)
     even = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     probabilities = F.map_from_arrays(F.array(*map(F.lit, domains)),
                                       F.array(*[F.col(f"p_{k}") for k in range(len(domains))]))
-    return soft.select("doc_id", "tokens", probabilities.alias("probabilities"), _rate(steps).alias("rate")).withColumn(
+    return rated.select("doc_id", "tokens", probabilities.alias("probabilities"), "rate").withColumn(
         "copies", F.floor(F.col("rate") + even))
 
 

@@ -312,3 +312,14 @@ def test_mixing_meets_the_targets(spark):
     assert rates.count() == 403 and rates.where("rate < 0").count() == 0
     repeated = mixing.mixed(docs, rates)
     assert repeated.columns == docs.columns and repeated.count() == rates.agg(F.sum("copies")).first()[0]
+
+
+def test_mixing_reaches_targets_of_overlapping_domains(spark):
+    """Documents between domains need many steps, in which the rates of some fall to zero."""
+    some = np.random.default_rng(0)
+    rows = [(int(n) + 1, *map(float, p)) for n, p in zip(some.pareto(2, 2000) * 100, some.dirichlet([1] * 4, 2000))]
+    wanted = [0.64, 0.12, 0.12, 0.12]
+    rated = mixing._descend(spark.createDataFrame(rows, "tokens long, p_0 double, p_1 double, p_2 double, p_3 double").coalesce(1).cache(), wanted)
+    sums = rated.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("rate") * F.col(f"p_{k}")) for k in range(4)]).first()
+    assert [s / sums[0] for s in sums[1:]] == pytest.approx(wanted, abs=2e-4)
+    assert rated.where("rate = 0").count() > 0

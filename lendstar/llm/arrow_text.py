@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

@@ -48,14 +48,23 @@ _ROUNDS = np.random.default_rng(7).integers(0, 1 << 63, 2 * COORDINATES, dtype=n
 # at most 5; fewer than 66 is six deviations below.
 LEAST_EQUAL = 66
 BLOCK_MEMBERS, BLOCK_CHARS = 1024, 8 << 20
+SKETCHED_SHINGLES = 1 << 17
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 16-bit coordinates per non-empty set."""
+    """One row of 16-bit coordinates per non-empty set; sets are sketched some at a time, so that memory stays bounded."""
+    ends = np.cumsum([0, *map(len, sets)])
+    parts, first = [np.empty((0, COORDINATES), np.uint16)], 0
+    while first < len(sets):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SKETCHED_SHINGLES, side="right")) - 1)
+        parts.append(_sketches(sets[first:last]))
+        first = last
+    return np.concatenate(parts)
+
+
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     n = len(sets)
     table = np.full(n * COORDINATES, _EMPTY)
-    if not n:
-        return table.reshape(0, COORDINATES).astype(np.uint16)
     items = np.concatenate(sets)
     base = np.repeat(np.arange(n) * COORDINATES, [len(s) for s in sets])
     for seed in _ROUNDS[:COORDINATES]:

@@ -34,12 +34,12 @@ def installment_schedule(plans: DataFrame, purchases: DataFrame, period_days: in
                     money.split_evenly(base, "duration_months").alias("amount")))
 
 
-def schedule_mismatches(expected: DataFrame, installments: DataFrame) -> DataFrame:
+def schedule_mismatches(expected: DataFrame, installments: DataFrame, k: int) -> DataFrame:
     """Plans whose recorded installments differ from the expected schedule.
 
     Recorded rows are numbered per plan by due date (NULL last), then id, and
     paired with expected rows by number.  No plan expects more than the
-    longest schedule, ``k`` rows, so a recorded row numbered above ``k`` can
+    longest term, ``k`` rows, so a recorded row numbered above ``k`` can
     never be paired and only adds to its plan's count.  Installments without a
     plan are left out.  Numbering therefore
     keeps the first ``k`` rows per plan, which Spark limits inside each task
@@ -47,7 +47,6 @@ def schedule_mismatches(expected: DataFrame, installments: DataFrame) -> DataFra
     installments sends at most ``k`` rows per task, while the exact counts come
     from a separate map-side aggregate.
     """
-    k = expected.agg(F.max("installment_no")).first()[0] or 0
     # Installments without a plan belong to no schedule.
     installments = installments.where(F.col("plan_id").isNotNull())
     per_plan = Window.partitionBy("plan_id").orderBy(F.asc_nulls_last("due_date"), F.asc("installment_id"))
@@ -157,8 +156,8 @@ def payment_method_mix(repayments: DataFrame) -> DataFrame:
     """Payments, money and share of all payments per method."""
     per = with_method(repayments).groupBy("method").agg(
         F.count(F.lit(1)).alias("payments"), money.money_sum("amount_paid").alias("collected"))
-    total = repayments.select(F.count(F.lit(1))).scalar()
-    return per.withColumn("payment_share", money.ratio("payments", total))
+    # One row per method is left, so one task can add them up.
+    return per.withColumn("payment_share", money.ratio("payments", F.sum("payments").over(Window.partitionBy())))
 
 
 def ledger_sequence_numbers(repayments: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def merchant_catalog_summary(products: DataFrame, merchants: DataFrame) -> DataF
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
                 money.exact_mean("price").cast("decimal(10,2)").alias("avg_price")))
-    known = F.broadcast(merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True)))
+    known = merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True))
     out = per.join(known, "merchant_id", "left")
     return out.select("merchant_id", F.coalesce("_known", F.lit(False)).alias("known"),
                       "products", "priced", "min_price", "max_price", "avg_price")

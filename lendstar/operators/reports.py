@@ -69,7 +69,7 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
 def merchant_volumes(fact: DataFrame, merchants: DataFrame) -> DataFrame:
     """GMV and order count per merchant id (NULL its own row), with the merchant's name."""
     per = fact.groupBy("merchant_id").agg(gmv_total(), order_count())
-    names = F.broadcast(merchants.select("merchant_id", "merchant_name"))
+    names = merchants.select("merchant_id", "merchant_name")
     return per.join(names, "merchant_id", "left").select("merchant_id", "merchant_name", "gmv", "orders")
 
 
@@ -183,7 +183,7 @@ def merchant_commission_revenue(fact: DataFrame, merchants: DataFrame) -> DataFr
     """GMV and commission per merchant and month, at the merchant's rate."""
     per = (fact.where(F.col("merchant_id").isNotNull() & F.col("order_time").isNotNull())
            .groupBy("merchant_id", _year(), _month()).agg(order_count(), gmv_total()))
-    rates = F.broadcast(merchants.select("merchant_id", "commission_rate"))
+    rates = merchants.select("merchant_id", "commission_rate")
     out = per.join(rates, "merchant_id", "left")
     return out.select("merchant_id", "year", "month", "orders", "gmv",
                       money.percent_amount("gmv", "commission_rate").alias("commission"))

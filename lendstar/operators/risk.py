@@ -119,7 +119,7 @@ def late_rate_by_merchant(installments: DataFrame, plans: DataFrame, purchases:
     """Settled and late installments per merchant, through plan and order (known merchants only if given)."""
     rows = installment_owners(installments, plans, purchases).where(F.col("merchant_id").isNotNull())
     if merchants is not None:
-        rows = rows.join(F.broadcast(merchants.select("merchant_id")), "merchant_id", "left_semi")
+        rows = rows.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
     return _late_counts(rows, "merchant_id")
 
 

@@ -98,15 +98,16 @@ def star_view(fact: DataFrame, customers: DataFrame | None = None, merchants: Da
     """Left joins from the fact to its dimensions; no fact row is dropped or repeated.
 
     Reports pass only the dimensions they read, so a report on merchants never
-    joins the (large) customer dimension.  Merchants and the calendar have a
-    fixed size bound and are broadcast; customers grow with the data and are
-    joined by shuffle, with skewed customers split by adaptive execution.
+    joins the (large) customer dimension.  The calendar has a fixed size bound
+    and is broadcast.  Customers and merchants grow with the data: Spark
+    broadcasts them while their measured size is small, and otherwise joins by
+    shuffle, with skewed keys split by adaptive execution.
     """
     out = fact
     if customers is not None:
         out = out.join(dim_customers(customers), "customer_id", "left")
     if merchants is not None:
-        out = out.join(F.broadcast(dim_merchants(merchants)), "merchant_id", "left")
+        out = out.join(dim_merchants(merchants), "merchant_id", "left")
     if dates is not None:
         cal = dates.select(F.col("date_key").alias("order_date_key"), "year", "quarter", "month",
                            "day_of_week", "is_weekend")

@@ -57,7 +57,7 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of order amounts per merchant category."""
     ctx = Lending(spark, root)
     orders = ctx.raw("purchases").where(F.col("total_amount").isNotNull()).select("merchant_id", "total_amount")
-    categories = F.broadcast(ctx.merchants.select("merchant_id", "category"))
+    categories = ctx.merchants.select("merchant_id", "category")
     rows = orders.join(categories, "merchant_id", "inner")
     q = F.percentile_approx(F.col("total_amount").cast("double"), list(QUANTILES), QUANTILE_ACCURACY)
     per = rows.groupBy("category").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendstar.operators import lending as L
 from lendstar.plans.context import DEFAULT_AS_OF, Lending
@@ -33,7 +34,8 @@ def schedule_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Plans whose recorded installments disagree with the expected schedule."""
     ctx = Lending(spark, root)
     expected = L.installment_schedule(ctx.raw("payment_plans"), ctx.raw("purchases"))
-    return L.schedule_mismatches(expected, ctx.raw("installments"))
+    longest = ctx.raw("payment_plans").agg(F.max("duration_months")).first()[0] or 0
+    return L.schedule_mismatches(expected, ctx.raw("installments"), longest)
 
 
 SCHEDULE_MISMATCHES_SQL = with_(SCHEDULE) + """,

@@ -56,8 +56,8 @@ def test_fact_only_reports_do_not_join_customers_dimension(spark, small_root):
 
 
 def test_only_bounded_tables_are_broadcast_by_hint(spark, small_root):
-    # Plans built by the library hint broadcasts only for merchants and the calendar.
+    # Plans built by the library hint broadcasts only for the calendar.
     df = cleaning.star_view(spark, small_root)
     text = _explained(df, "extended")
     analyzed = text.split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
-    assert analyzed.count("ResolvedHint (strategy=broadcast)") == 2
+    assert analyzed.count("ResolvedHint (strategy=broadcast)") == 1

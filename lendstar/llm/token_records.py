@@ -20,6 +20,7 @@ end id only; rows with the same doc_id each get a record, ordered by text.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -75,7 +76,9 @@ class WordTokenizer:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.ends) + len(words) > self.max_words:
             self._forget()
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer returns far more than ids, so only some words are encoded at a time.
+        encoded = [e.ids for i in range(0, len(words), 4096)
+                   for e in self.tokenizer.encode_batch_fast(words[i:i + 4096], add_special_tokens=False)]
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32)
         ends = self.ends[-1] + np.cumsum([len(ids) for ids in encoded])
         places = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(words))
@@ -111,6 +114,7 @@ class WordTokenizer:
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process, so its words serve all tasks of the process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core; threads would each keep memory
     return WordTokenizer(path)
 
 

@@ -76,3 +76,25 @@ def credit_limit_check(fact: DataFrame, history: DataFrame) -> DataFrame:
     return here.join(carried, ["customer_id", "day"]).select(
         "order_id", "customer_id", F.col("at").alias("order_time"), limit.alias("credit_limit"), exposure.alias("exposure"),
         (exposure > limit).alias("over_limit"))
+
+
+def with_version_at(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Adds ``version``: the version of ``key`` in force at each row's time, or NULL if there was none yet.
+
+    ``versions`` (key, valid_from, version) has one struct per key and moment;
+    a NULL valid_from means from the beginning.  The last version of each day is
+    carried forward first, and then only rows of one key and day meet, so a key
+    with a large share of all rows is spread over as many tasks as there are days.
+    """
+    no_row = F.lit(None).cast(rows.select(F.struct(*rows.columns)).schema[0].dataType)
+    no_version = F.lit(None).cast(versions.schema["version"].dataType)
+    events = (rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"), no_version.alias("version"))
+              .unionByName(versions.select(F.col(key).alias("_key"), F.col("valid_from").alias("_at"), no_row.alias("_row"), "version"))
+              .withColumn("_day", F.to_date("_at")))
+    days = events.groupBy("_key", "_day").agg(
+        F.max(F.when(F.col("version").isNotNull(), F.struct("_at", "version")))["version"].alias("_last"))
+    earlier_days = Window.partitionBy("_key").orderBy(F.asc_nulls_first("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_key", "_day", F.last("_last", ignorenulls=True).over(earlier_days).alias("_before"))
+    so_far = Window.partitionBy("_key", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    here = events.withColumn("_today", F.last("version", ignorenulls=True).over(so_far)).where(F.col("_row").isNotNull())
+    return here.join(carried, ["_key", "_day"], "left").select("_row.*", F.coalesce("_today", "_before").alias("version"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendstar.functions import money
 from lendstar.functions import time as tf
 from lendstar.operators import lending, sequence
+from lendstar.operators.cleaning import OUTLIER_THRESHOLD
 
 FIRST_MONTH, LAST_MONTH = "2024-02-01", "2026-06-01"
 STAGES = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
@@ -96,6 +98,82 @@ def roll_rates(settled: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MO
     return counted.withColumn("share", money.ratio("plans", F.sum("plans").over(Window.partitionBy("month_start", "from_stage"))))
 
 
+def default_probabilities(moves: dict[tuple[str, str], int]) -> dict[str, float]:
+    """The chance that a plan in each stage ever reaches the last one, moving month after month by these counts.
+
+    ``moves`` counts plans per (from_stage, to_stage).  A stage that nothing
+    leads out of towards the last one has a chance of zero.
+    """
+    out = {a: sum(n for (b, _), n in moves.items() if b == a) for a, _ in moves}
+    steps = {(a, b): n / out[a] for (a, b), n in moves.items() if a not in (LAST_STAGE, "closed")}
+    # Only stages with some way to the last one: for these the equations have exactly one solution.
+    leading: set[str] = set()
+    while more := {a for a, b in steps if b in leading | {LAST_STAGE}} - leading:
+        leading |= more
+    names = sorted(leading)
+    stay = np.array([[steps.get((a, b), 0.0) for b in names] for a in names]).reshape(len(names), len(names))
+    reach = np.array([steps.get((a, LAST_STAGE), 0.0) for a in names])
+    chances = np.linalg.solve(np.eye(len(names)) - stay, reach)
+    every = dict.fromkeys(["closed", "current", *[name for _, name in STAGES]], 0.0)
+    return every | dict(zip(names, chances.tolist())) | {LAST_STAGE: 1.0}
+
+
+def expected_loss(settled: DataFrame, as_of) -> DataFrame:
+    """Open balance per overdue stage at ``as_of``, and how much of it past moves between stages say will be lost.
+
+    ``settled`` comes from ``with_settlement``.  Only the counts per pair of
+    stages reach the driver.
+    """
+    moves = roll_rates(settled).groupBy("from_stage", "to_stage").agg(F.sum("plans").alias("plans")).collect()
+    chances = default_probabilities({(r.from_stage, r.to_stage): r.plans for r in moves})
+    at = tf.ts_literal(as_of)
+    still_open = settled.where(F.col("settled_at").isNull() | (F.col("settled_at") >= at))
+    plans = still_open.groupBy("plan_id").agg(F.min("due_date").alias("earliest"), money.money_total("monthly_payment_amount").alias("owed"))
+    stages = plans.groupBy(overdue_stage(F.col("earliest"), at).alias("stage")).agg(
+        F.count(F.lit(1)).alias("plans"), money.money_total("owed").alias("exposure"))
+    chance = F.create_map(*[F.lit(v) for pair in chances.items() for v in pair])[F.col("stage")]
+    return stages.withColumn("default_probability", chance).withColumn(
+        "expected_loss", F.col("exposure").cast("double") * F.col("default_probability"))
+
+
+def allocate(installments: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Applies the money received for each plan to its installments, the oldest due first.
+
+    Double charges and overpayments so settle what is still owed.  A payment
+    beyond the outlier threshold counts as its installment's amount.  What is
+    left after a plan's last installment is that installment's ``surplus``.
+
+    Amounts are added up per plan and due day first, and then within the day, so
+    a catch-all plan is spread over as many tasks as it has due days.
+    """
+    zero = F.lit(0).cast("decimal(10,2)")
+    copied = F.col("amount_paid") > F.lit(OUTLIER_THRESHOLD)
+    received = repayments.groupBy("installment_id").agg(
+        money.money_total(F.when(~copied, F.col("amount_paid"))).alias("paid"), F.count_if(copied).alias("copied"))
+    last_day = F.lit("9999-12-31").cast("date")  # installments without a due date come last
+    rows = (installments.where(F.col("plan_id").isNotNull())
+            .select("installment_id", "plan_id", "due_date", F.coalesce(F.to_date("due_date"), last_day).alias("day"),
+                    F.greatest(F.coalesce("monthly_payment_amount", zero), zero).alias("amount_due"))
+            .join(received, "installment_id", "left"))
+    money_in = F.coalesce(F.col("paid") + F.col("copied") * F.col("amount_due"), zero).cast("decimal(20,2)")
+    days = rows.groupBy("plan_id", "day").agg(money.money_sum("amount_due").alias("due"), money.money_sum(money_in).alias("money"))
+    by_day = Window.partitionBy("plan_id").orderBy("day")
+    carried = days.select(
+        "plan_id", "day", F.coalesce(F.sum("due").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), zero).alias("due_before"),
+        F.greatest(F.sum("money").over(Window.partitionBy("plan_id")), zero).alias("money"),
+        F.lead("plan_id").over(by_day).isNull().alias("is_last_day"))
+    in_day = Window.partitionBy("plan_id", "day").orderBy(F.asc_nulls_last("due_date"), "installment_id")
+    here = rows.select("installment_id", "plan_id", "day", "amount_due",
+                       F.sum("amount_due").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("due_today"),
+                       F.lead("plan_id").over(in_day).isNull().alias("is_last"))
+    left = F.col("money") - F.col("due_before") - F.col("due_today")  # after this installment
+    applied = F.greatest(F.least("amount_due", left + F.col("amount_due")), zero).cast("decimal(10,2)")
+    surplus = F.when(F.col("is_last") & F.col("is_last_day"), F.greatest(left, zero)).otherwise(zero)
+    return here.join(carried, ["plan_id", "day"]).select(
+        "installment_id", "plan_id", "amount_due", applied.alias("applied"),
+        (F.col("amount_due") - applied).cast("decimal(10,2)").alias("still_owed"), surplus.cast("decimal(20,2)").alias("surplus"))
+
+
 def interest_by_month(fact: DataFrame) -> DataFrame:
     """Interest booked, earned and still deferred per calendar month.
 

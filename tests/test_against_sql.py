@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendstar.plans import analytics, cleaning, dimensions, jobs, ledger, lending, quality, reports, risk
+from lendstar.plans import analytics, cleaning, dimensions, jobs, ledger, lending, quality, reports, risk, settlement
 from tests.conftest import assert_same
 
 CASES = {
@@ -90,6 +90,9 @@ CASES = {
     "credit_limit_check_at_order": (ledger.credit_limit_check_at_order, ledger.CREDIT_LIMIT_CHECK_AT_ORDER_SQL),
     "delinquency_roll_rates": (ledger.delinquency_roll_rates, ledger.DELINQUENCY_ROLL_RATES_SQL),
     "interest_earned_by_month": (ledger.interest_earned_by_month, ledger.INTEREST_EARNED_BY_MONTH_SQL),
+    "allocate_repayments": (settlement.allocate_repayments, settlement.ALLOCATE_REPAYMENTS_SQL),
+    "merchant_payouts": (settlement.merchant_payouts, settlement.MERCHANT_PAYOUTS_SQL),
+    "forget_inactive_customers": (settlement.forget_inactive_customers, settlement.FORGET_INACTIVE_CUSTOMERS_SQL),
     "linked_customer_groups": (analytics.linked_customer_groups, analytics.LINKED_CUSTOMER_GROUPS_SQL),
 }
 
@@ -104,7 +107,8 @@ def test_matches_sql(spark, mid_root, name):
                                   "ingest_operational_tables", "clean_operational_tables",
                                   "apply_customer_updates", "apply_merchant_updates", "linked_customer_groups",
                                   "duplicate_key_audit", "repayment_reconciliation", "customer_rfm_segments",
-                                  "ledger_sequence_numbers", "schedule_mismatches", "top_customers"])
+                                  "ledger_sequence_numbers", "schedule_mismatches", "top_customers",
+                                  "allocate_repayments", "merchant_payouts", "forget_inactive_customers"])
 def test_matches_sql_on_odd_rows(spark, name):
     """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
     import os

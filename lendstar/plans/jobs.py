@@ -325,8 +325,9 @@ def unused_folders(store: Store) -> DataFrame:
     without them, that version can't be restored.
     """
     spark = store.spark
-    recorded = {f"{t.path}/{LOAD}={load}" if t.partition_by else t.path
-                for version in store.versions() for t in store.recorded(version).values() if t for load in t.loads or ("",)}
+    recorded = {f"{t.path}/{folder}" if t.partition_by else t.path
+                for version in store.versions() for t in store.recorded(version).values() if t
+                for folder in t.partitions or [f"{LOAD}={load}" for load in t.loads] or ("",)}
     needed = {files.absolute(spark, path) for path in recorded}
     rows = []
     for table, folder in store.unused_folders():

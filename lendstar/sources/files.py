@@ -24,15 +24,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(target)) if fs.exists(target) else []
 
 
-def partitions(spark: SparkSession, path: str, depth: int) -> list[dict[str, str | None]]:
-    """The partition values of a folder written with ``depth`` partition columns."""
+def partitions(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Folders below one that was written with ``depth`` partition columns, such as ``year=2024/month=1``."""
     fs, target = _open(spark, path + "/*=*" * depth)
-    found = []
-    for entry in fs.globStatus(target) or []:
-        folders = entry.getPath().toString().split("/")[-depth:]
-        values = [folder.split("=", 1) for folder in folders]
-        found.append({name: None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for name, value in values})
-    return found
+    return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in fs.globStatus(target) or []]
+
+
+def partition_values(folder: str) -> dict[str, str | None]:
+    """The values that a partition's folder stands for."""
+    values = [part.split("=", 1) for part in folder.split("/")]
+    return {name: None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for name, value in values}
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

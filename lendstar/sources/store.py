@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,7 @@ class Staged:
     ddl: str
     partition_by: tuple[str, ...]
     loads: tuple[str, ...] = ()  # of a partitioned table
+    partitions: tuple[str, ...] = ()  # folders below the table's own; if none are named, all of the loads
 
 
 def ddl_of(schema) -> str:
@@ -52,6 +53,10 @@ def _ddl(df: DataFrame) -> str:
     return ddl_of(df.schema)
 
 
+def _loads(partitions: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(sorted({p.split("/")[0].removeprefix(f"{LOAD}=") for p in partitions}))
+
+
 class Store:
     """One namespace (catalog database) whose tables live under ``location``."""
 
@@ -82,11 +87,14 @@ class Store:
     def _is_partitioned(self, name: str) -> bool:
         return any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{name}"))
 
-    def stage(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Staged:
-        """Writes ``df`` to a new folder and returns a handle; the catalog is not touched."""
+    def stage(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), max_rows: int = 0) -> Staged:
+        """Writes ``df`` to a new folder and returns a handle; the catalog is not touched.
+
+        No file gets more than ``max_rows`` rows, if given.
+        """
         load = run_id("v")
         path = f"{self.location}/{name}/{LOAD}={load}" if partition_by else f"{self.location}/{name}/{load}"
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet").option("maxRecordsPerFile", max_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -120,15 +128,13 @@ class Store:
         path = next(r.data_type for r in rows if r.col_name == "Location")
         partition_by = tuple(c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
                              if c.isPartition and c.name != LOAD)
-        return Staged(name, path, _ddl(self.table(name)), partition_by, self._loads(name) if partition_by else ())
+        partitions = tuple(self._partitions(name)) if partition_by else ()
+        return Staged(name, path, _ddl(self.table(name)), partition_by, _loads(partitions), partitions)
 
     def _partitions(self, name: str) -> list[str]:
         """Folders of the table's partitions, below the table's own."""
         return [r.partition for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
 
-    def _loads(self, name: str) -> tuple[str, ...]:
-        return tuple(sorted({p.split("/")[0].removeprefix(f"{LOAD}=") for p in self._partitions(name)}))
-
     def publish(self, *staged: Staged) -> None:
         """Points each catalog table at its staged folder, in the order given.
 
@@ -177,16 +183,25 @@ class Store:
             self.spark.catalog.refreshTable(f"{self.database}.{s.name}")
 
     def _add_loads(self, staged: Staged) -> None:
-        """Adds all partitions of the loads to the table, in one statement."""
+        """Adds the staged partitions to the table, in one statement."""
         def literal(value: str | None) -> str:
             return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-        specs = [{LOAD: load, **values} for load in staged.loads for values in files.partitions(
-            self.spark, f"{self.location}/{staged.name}/{LOAD}={load}", len(staged.partition_by))]
+        specs = [files.partition_values(folder) for folder in self._staged_partitions(staged)]
         if specs:
             self.spark.sql(f"ALTER TABLE {self.qualified(staged.name)} ADD IF NOT EXISTS " + " ".join(
                 "PARTITION (" + ", ".join(f"`{name}`={literal(value)}" for name, value in spec.items()) + ")" for spec in specs))
 
+    def _staged_partitions(self, staged: Staged) -> tuple[str, ...]:
+        return staged.partitions or tuple(f"{LOAD}={load}/{folder}" for load in staged.loads for folder in files.partitions(
+            self.spark, f"{self.location}/{staged.name}/{LOAD}={load}", len(staged.partition_by)))
+
+    def swap(self, staged: Staged, replaced: set[str]) -> None:
+        """Puts a staged load in the place of some partitions of its table; the others stay where they are."""
+        now = self.current(staged.name)
+        partitions = (*(p for p in now.partitions if p not in replaced), *self._staged_partitions(staged))
+        self.publish(replace(now, loads=_loads(partitions), partitions=partitions))
+
     def save_version(self, *names: str) -> str:
         """Records which folders these tables consist of now; returns the name of the record."""
         version = run_id("version")
@@ -203,7 +218,8 @@ class Store:
     def recorded(self, version: str) -> dict[str, Staged | None]:
         """What each table of a version consisted of; None for a table that did not exist."""
         stored = json.loads(files.read_text(self.spark, f"{self.location}/{VERSIONS}/{version}"))
-        return {name: t and Staged(t["name"], t["path"], t["ddl"], tuple(t["partition_by"]), tuple(t["loads"]))
+        return {name: t and Staged(t["name"], t["path"], t["ddl"], tuple(t["partition_by"]), tuple(t["loads"]),
+                                  tuple(t.get("partitions", ())))
                 for name, t in stored.items()}
 
     def restore(self, version: str) -> None:

@@ -37,13 +37,15 @@ def _store(spark, spec: str):
 
 
 def _reports():
-    from lendstar.plans import analytics, cleaning, lending, quality, reports, risk
+    from lendstar.plans import analytics, cleaning, lending, quality, reports, risk, settlement
     found = {}
     for module in (reports, risk, lending, quality, cleaning, analytics):
         for name in dir(module):
             obj = getattr(module, name)
             if callable(obj) and getattr(obj, "__module__", "") == module.__name__ and not name.startswith("_"):
                 found[name] = obj
+    for report in (settlement.allocate_repayments, settlement.merchant_payouts, settlement.expected_credit_loss):
+        found[report.__name__] = report
     return found
 
 
@@ -76,6 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--version")
     p = sub.add_parser("unused-folders", help="list data folders that no table uses any more; deletes nothing")
     p.add_argument("--dw", required=True)
+    p = sub.add_parser("compact", help="merge the small files that frequent loads leave in the fact")
+    p.add_argument("--dw", required=True)
     p = sub.add_parser("report", help="run a named report over raw tables and write it as Parquet")
     p.add_argument("name")
     p.add_argument("--root", required=True)
@@ -83,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = builder(f"lendstar-{args.command}").getOrCreate()
-    from lendstar.plans import jobs
+    from lendstar.plans import compaction, jobs
     from lendstar.sources.tables import read_operational
 
     if args.command == "admit":
@@ -104,6 +108,8 @@ def main(argv: list[str] | None = None) -> int:
         print(jobs.undo_load(_store(spark, args.dw), args.version))
     elif args.command == "unused-folders":
         jobs.unused_folders(_store(spark, args.dw)).show(1_000_000, truncate=False)
+    elif args.command == "compact":
+        compaction.compact_fact(_store(spark, args.dw)).show(1_000_000)
     elif args.command == "report":
         found = _reports()
         if args.name not in found:

@@ -12,4 +12,7 @@ def test_report_and_refresh(spark, small_root, tmp_path):
     ops, dw = f"ops_cli@{tmp_path / 'ops'}", f"dw_cli@{tmp_path / 'dw'}"
     assert main(["refresh", "--raw", small_root, "--ops", ops, "--dw", dw]) == 0
     fact = spark.table("dw_cli.fact_orders")
-    assert fact.count() == fact.select("order_id").distinct().count() > 0
+    rows = fact.count()
+    assert rows == fact.select("order_id").distinct().count() > 0
+    assert main(["compact", "--dw", dw]) == 0
+    assert spark.table("dw_cli.fact_orders").count() == rows

@@ -84,10 +84,22 @@ def repayment_ledger(installments: DataFrame, paid_at, method) -> DataFrame:
 
 
 def paid_per_installment(repayments: DataFrame) -> DataFrame:
-    """Sum of non-NULL amounts paid and number of payments per installment."""
+    """Sum of non-NULL amounts paid and number of payments per installment.
+
+    Most installments are paid once, so grouping would keep nearly every
+    payment in a task's memory.  A window instead reads the sorted payments
+    one installment at a time and keeps the totals on one row of each.
+    """
+    each = Window.partitionBy("installment_id")
     return (repayments.where(F.col("installment_id").isNotNull())
-            .groupBy("installment_id")
-            .agg(money.money_sum("amount_paid").alias("paid"), F.count(F.lit(1)).alias("payments")))
+            # Repayment ids may repeat, so rows are told apart by a number of their own.
+            .select("installment_id", "amount_paid", F.monotonically_increasing_id().alias("_row"))
+            .select("installment_id", "_row",
+                    F.sum("amount_paid").over(each).cast("decimal(20,2)").alias("paid"),
+                    F.count(F.lit(1)).over(each).alias("payments"),
+                    F.max("_row").over(each).alias("_last"))
+            .where(F.col("_row") == F.col("_last"))
+            .select("installment_id", "paid", "payments"))
 
 
 def repayment_reconciliation(installments: DataFrame, repayments: DataFrame) -> DataFrame:
@@ -227,9 +239,8 @@ def flatten_catalog(df: DataFrame, col: str) -> DataFrame:
 def collection_efficiency(installments: DataFrame, repayments: DataFrame) -> DataFrame:
     """Per due month: installments and amount due, cash collected against them, and the collected share.
 
-    Repayments are summed per installment first (a map-side aggregate), then
-    joined to the installments they pay, so an installment charged twice
-    counts both charges.
+    Repayments are summed per installment first, then joined to the
+    installments they pay, so an installment charged twice counts both charges.
     """
     paid = paid_per_installment(repayments)
     rows = (installments.where(F.col("due_date").isNotNull())

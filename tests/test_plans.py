@@ -61,3 +61,11 @@ def test_only_bounded_tables_are_broadcast_by_hint(spark, small_root):
     text = _explained(df, "extended")
     analyzed = text.split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
     assert analyzed.count("ResolvedHint (strategy=broadcast)") == 1
+
+
+@pytest.mark.parametrize("job", [lending.collection_efficiency, lending.repayment_reconciliation],
+                         ids=lambda j: j.__name__)
+def test_payments_are_summed_without_holding_every_installment(spark, small_root, job):
+    # An aggregate keyed by installment would hold about as many groups as there are payments.
+    plan = _plan(job(spark, small_root))
+    assert "Window [" in plan and "Aggregate(keys=[installment_id" not in plan

@@ -104,6 +104,15 @@ def test_payment_date_repair_is_strict(spark):
     assert got == {10: due - dt.timedelta(days=360), 11: due - dt.timedelta(days=1)}
 
 
+def test_payments_of_an_installment_add_up_to_one_row(spark):
+    at = T(2025, 6, 1)
+    # Made up: the first payment is listed twice, one amount is missing and one payment names no installment.
+    rows = [(10, 1, D("4.00"), at, "Cash"), (10, 1, D("4.00"), at, "Cash"), (11, 1, None, None, None),
+            (12, 2, None, at, "Cash"), (13, None, D("9.00"), at, "Cash"), (14, 3, D("7.50"), at, "Cash")]
+    paid = lending.paid_per_installment(spark.createDataFrame(rows, schemas.REPAYMENTS_LOG).repartition(3))
+    assert sorted(map(tuple, paid.collect())) == [(1, D("8.00"), 3), (2, None, 1), (3, D("7.50"), 1)]
+
+
 def test_calendar(spark):
     cal = warehouse.calendar_dimension(spark)
     assert cal.count() == 2557
